@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish intermediate tables write below this
     folder, which on a cluster is shared storage visible to every executor.
-    The setting is read from the session; it is an error when it is unset.
+    The setting is read from the session. When it is unset, a session in
+    local mode gets a fresh local folder (a single machine has no shared
+    storage to name); on a cluster an unset setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,8 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillcraft-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
