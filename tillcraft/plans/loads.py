@@ -178,3 +178,21 @@ def export_sales_to_database(spark: SparkSession, folder: str, url: str, table:
     jdbc_sink(warehouse(spark, folder).sales_lines.select(*SALES_LINE_COLUMNS), url, table,
               properties, batch_size)
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def incremental_sales_load(spark: SparkSession, folder: str, target: str | None = None,
+                           files_per_run: int = 2500) -> DataFrame:
+    """Load the feed's landing files in runs of ``files_per_run`` files, each
+    file once, and return the running order totals.
+
+    State lives under ``target``: calling this again loads only files that
+    arrived since, and a run stopped part-way is redone without double
+    counting.
+    """
+    from tillcraft.streaming.incremental import load_pending
+    from tillcraft.streaming.ledger import SalesLedger
+    root = _target(spark, target, "incremental")
+    wh = warehouse(spark, folder)
+    ledger = SalesLedger.with_snapshot(spark, root, wh.customers, wh.master)
+    load_pending(wh.feed("txn_feed"), ledger, files_per_run)
+    return ledger.sales_orders()
