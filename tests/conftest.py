@@ -13,6 +13,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="tillcraft-test-")
     session = build_session("local[8]", "tillcraft-tests", {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",

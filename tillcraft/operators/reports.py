@@ -262,11 +262,16 @@ def hourly_sales_profile(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sale").alias("revenue")))
 
 
-def approx_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per store and month."""
+def approx_distinct_customers(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct customers per store and month from a mergeable HLL sketch.
+
+    Each group's sketch holds at most 2^lg_k registers (relative error about
+    1.04 / 2^(lg_k/2), 0.8% at the default); small groups are counted exactly
+    from the sketch's coupon list before it switches to registers.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
     return (lines.groupBy("store_name", month_label("order_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers_estimate")))
+            .agg(sketch.cast("double").alias("customers_estimate")))
 
 
 def approx_line_sale_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcraft.operators import dimensions as dims
 from tillcraft.operators.enrich import SALES_LINE_COLUMNS
 from tillcraft.operators.staging import staging_rows
-from tillcraft.plans.warehouse import TIME_ORDER, WAREHOUSE_TABLES, warehouse
+from tillcraft.plans.warehouse import SALES_LINES_CTES, TIME_ORDER, WAREHOUSE_TABLES, warehouse
 from tillcraft.session import scratch_path
 from tillcraft.sources.csv_files import csv_scan, csv_sink
 from tillcraft.sources.feeds import FEED_COLUMNS, route_feeds
@@ -196,3 +196,74 @@ def incremental_sales_load(spark: SparkSession, folder: str, target: str | None
     ledger = SalesLedger.with_snapshot(spark, root, wh.customers, wh.master)
     load_pending(wh.feed("txn_feed"), ledger, files_per_run)
     return ledger.sales_orders()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the loads, over views named after the feeds.
+
+_W = f"WITH {SALES_LINES_CTES}"
+
+LOAD_PRODUCTS_SQL = f"{_W}\nSELECT * FROM products"
+LOAD_SUPPLIERS_SQL = f"{_W}\nSELECT * FROM suppliers"
+LOAD_STORES_SQL = f"{_W}\nSELECT * FROM stores"
+LOAD_CUSTOMERS_SQL = f"{_W}\nSELECT * FROM customers"
+PRODUCT_MASTER_SQL = f"{_W}\nSELECT * FROM product_master"
+
+PRODUCT_PRICE_REJECTS_SQL = f"""{_W}
+SELECT product_id, product_name, product_price AS raw_price FROM product_feed
+WHERE product_id NOT IN (SELECT product_id FROM products)"""
+
+CUSTOMER_DUPLICATE_LINES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY src_file, src_line) AS rn
+  FROM customer_feed),
+firsts AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT r.src_file, r.src_line, r.customer_id, r.customer_name, r.gender,
+       NOT (r.customer_name IS NOT DISTINCT FROM f.customer_name
+            AND r.gender IS NOT DISTINCT FROM f.gender) AS differs
+FROM ranked r JOIN firsts f USING (customer_id) WHERE r.rn > 1"""
+
+_KEYED = """keyed AS (
+  SELECT * EXCLUDE (time_id),
+         row_number() OVER (ORDER BY order_date, order_id, line_no) AS time_id FROM staged)"""
+
+BUILD_TIME_DIM_SQL = f"""{_W}, {_KEYED}
+SELECT time_id, order_date, coalesce(year, year(order_date)) AS year,
+       coalesce(month, month(order_date)) AS month, coalesce(day, day(order_date)) AS day,
+       coalesce(CAST(weekday AS VARCHAR), dayname(order_date)) AS weekday,
+       coalesce(CAST(quarter AS VARCHAR), 'Q' || quarter(order_date)) AS quarter
+FROM keyed"""
+
+STAGE_TRANSACTIONS_SQL = f"""{_W}, {_KEYED}
+SELECT order_id, line_no, order_date, product_id, customer_id, quantity_ordered,
+       CAST(0 AS DECIMAL(18,2)) AS total_sale, CAST(1 AS BIGINT) AS store_id, time_id
+FROM keyed"""
+
+EARLIEST_TRANSACTIONS_SQL = f"""{_W}, {_KEYED}
+SELECT order_id, line_no, order_date, product_id, customer_id, quantity_ordered,
+       CAST(0 AS DECIMAL(18,2)) AS total_sale, CAST(1 AS BIGINT) AS store_id, time_id
+FROM keyed ORDER BY order_date, order_id, line_no LIMIT 500"""
+
+EXPORT_CLEAN_PRODUCTS_CSV_SQL = LOAD_PRODUCTS_SQL
+
+ROUTE_FEEDS_BY_COLUMNS_SQL = """
+SELECT 'product_feed' AS source, 'products' AS target, count(*) AS rows FROM product_feed
+UNION ALL SELECT 'customer_feed', 'customers', count(*) FROM customer_feed
+UNION ALL SELECT 'txn_feed', 'transactions', count(*) FROM txn_feed"""
+
+NIGHTLY_REFRESH_SQL = f"""{_W}, {_KEYED},
+rejects AS (
+  SELECT 1 AS r FROM parsed_lines WHERE order_date IS NULL
+  UNION ALL
+  SELECT 1 FROM staged l LEFT JOIN customers c ON l.customer_id = c.customer_id
+  LEFT JOIN product_master m ON l.product_id = m.product_id
+  WHERE c.customer_id IS NULL OR m.product_id IS NULL)
+SELECT 'suppliers' AS table_name, count(*) AS row_count FROM suppliers
+UNION ALL SELECT 'stores', count(*) FROM stores
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'time_dim', count(*) FROM keyed
+UNION ALL SELECT 'transactions', count(*) FROM keyed
+UNION ALL SELECT 'sales_lines', count(*) FROM sales_lines
+UNION ALL SELECT 'rejects', count(*) FROM rejects
+UNION ALL SELECT 'sales_orders', count(DISTINCT order_id) FROM sales_lines"""

@@ -10,9 +10,11 @@ def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None
     """Read headered CSV as strings (quoted commas, doubled quotes, CRLF and
     embedded line breaks allowed), then cast the named columns.
 
-    Columns are bound by header name, never by position.
+    Columns are bound by header name, never by position; surrounding
+    spaces inside fields are kept.
     """
     df = (spark.read.option("header", True).option("multiLine", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("escape", '"').option("quote", '"')
           .csv(path))
     for name, dtype in (types or {}).items():
@@ -28,6 +30,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
     ``""`` so the two stay apart.
     """
     (df.write.mode("overwrite")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("quoteAll", False).option("emptyValue", '""').option("nullValue", "")
      .csv(path))
