@@ -15,15 +15,23 @@ from tillcraft.functions import parse_sale_time
 
 ARRIVAL_ORDER = ("landed_at", "src_file", "src_line")
 
+# Feed columns that staging, enrichment and rejects need.
+LINE_COLUMNS = ("order_id", "order_date", "product_id", "customer_id", "quantity_ordered",
+                "src_file", "src_line", "landed_at")
+# Calendar fields copied from the source system, for the time dimension.
+CALENDAR_COLUMNS = ("year", "month", "day", "weekday", "quarter")
 
-def distinct_lines(txn: DataFrame) -> DataFrame:
+
+def distinct_lines(txn: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """One row per delivered line; copies of a line collapse to one.
 
-    Keyed on ``order_id`` too (copies share it), so the de-duplication is
-    clustered compatibly with the per-order numbering that follows. Map-side
-    partial aggregation collapses copies before the shuffle.
+    Copies are identical in every column, so a ``distinct`` over the needed
+    columns keeps exactly one row per ``(src_file, src_line)``. All columns
+    are grouping keys, so this is a hash aggregation whose map-side partial
+    step collapses copies before the shuffle, even when one line was
+    delivered very many times.
     """
-    return txn.dropDuplicates(["order_id", "src_file", "src_line"])
+    return txn.select(*columns).distinct()
 
 
 def with_sale_time(lines: DataFrame) -> DataFrame:
@@ -48,13 +56,14 @@ def number_lines(staged: DataFrame, offset: DataFrame | None = None) -> DataFram
     return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def split_lines(txn: DataFrame, offset: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def split_lines(txn: DataFrame, offset: DataFrame | None = None,
+                columns: tuple[str, ...] = LINE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Split the feed into staged lines and lines with an unreadable sale time.
 
-    Returns ``(staged, undatable)``. Both keep the source columns; staged rows
-    carry the parsed ``order_date`` and ``line_no``.
+    Returns ``(staged, undatable)``. Both keep the source ``columns``; staged
+    rows carry the parsed ``order_date`` and ``line_no``.
     """
-    parsed = with_sale_time(distinct_lines(txn))
+    parsed = with_sale_time(distinct_lines(txn, columns))
     staged = number_lines(parsed.where(F.col("order_date").isNotNull()), offset)
     undatable = parsed.where(F.col("order_date").isNull())
     return staged, undatable

@@ -17,7 +17,8 @@ from tillcraft.operators import dimensions as dims
 from tillcraft.operators.enrich import enrich_lines, unmatched_lines
 from tillcraft.operators.merge import fold_lines
 from tillcraft.operators.numbering import dense_sequence
-from tillcraft.operators.staging import split_lines, staging_rows
+from tillcraft.operators.staging import (
+    CALENDAR_COLUMNS, LINE_COLUMNS, split_lines, staging_rows)
 from tillcraft.sources import read_feed
 
 WAREHOUSE_TABLES = ("suppliers", "stores", "products", "customers", "time_dim",
@@ -31,9 +32,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._feeds: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.folder, name)
+        if name not in self._feeds:
+            self._feeds[name] = read_feed(self.spark, self.folder, name)
+        return self._feeds[name]
 
     @cached_property
     def products(self) -> DataFrame:
@@ -68,10 +72,15 @@ class Warehouse:
     def undatable(self) -> DataFrame:
         return self._split[1]
 
+    @cached_property
+    def staged_calendar(self) -> DataFrame:
+        """Staged lines that also carry the source's copied calendar fields."""
+        return split_lines(self.feed("txn_feed"), columns=LINE_COLUMNS + CALENDAR_COLUMNS)[0]
+
     @cached_property
     def staged_keyed(self) -> DataFrame:
-        """Staged lines with their ``time_id`` (materialised once)."""
-        return dense_sequence(self.staged, TIME_ORDER, "time_id")
+        """Staged lines with calendar fields and ``time_id`` (materialised once)."""
+        return dense_sequence(self.staged_calendar, TIME_ORDER, "time_id")
 
     @cached_property
     def transactions(self) -> DataFrame:

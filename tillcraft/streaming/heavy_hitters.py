@@ -42,7 +42,7 @@ class HeavyHitters:
         if batch_id in self._versions():
             return
         prev, n_prev = self._state(before=batch_id)
-        lines = (batch.dropDuplicates(["src_file", "src_line"])
+        lines = (batch.select("src_file", "src_line", "product_id").distinct()
                  .where(F.col("product_id").isNotNull()))
         counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("c")).checkpoint()
         n = n_prev + (counts.agg(F.sum("c")).first()[0] or 0)
