@@ -103,7 +103,7 @@ def create_warehouse(spark: SparkSession, database: str, location: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name, ddl in TABLE_DDL.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet")
-    return spark.sql(f"SHOW TABLES IN {database}")
+    return spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary")
 
 
 def build_all(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
