@@ -17,9 +17,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of raw text fields.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_sale_time(c: str | Column) -> Column:
@@ -28,19 +32,12 @@ def parse_sale_time(c: str | Column) -> Column:
     The trimmed text must be ``yyyy-M-d H:m:s`` with a real calendar date and
     a time of day within 00:00:00..23:59:59. ISO ``T`` separators, fractional
     seconds, day-first dates and date-only values are rejected rather than
-    guessed.
+    guessed. The pattern test fixes the layout; the cast to a wall-clock
+    timestamp then rejects impossible dates and times. Both are cheap enough
+    to run twice when the optimizer moves the test into a filter.
     """
     text = strip_ws(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SALE_TIME_PATTERN, i).try_cast("int")
-
-    hour, minute, second = part(4), part(5), part(6)
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        text.rlike(SALE_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second),
-    )
+    return F.when(text.rlike(SALE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_price(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
