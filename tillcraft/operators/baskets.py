@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcraft.session import checkpoint_root
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per (order, distinct product) of the sales lines."""
@@ -32,6 +34,9 @@ def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.01,
     and ``support``, and ``n`` the number of baskets.
     """
     spark = basket_items.sparkSession
+    checkpoint_root(spark)
+    # Every level reads the baskets again: materialise them once.
+    basket_items = basket_items.checkpoint()
     n = basket_items.select("order_id").distinct().count()
     if n == 0:
         return spark.createDataFrame([], "items array<bigint>, orders bigint, support double"), 0

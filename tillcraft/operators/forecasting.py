@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcraft.session import checkpoint_root
+
 
 def revenue_trend(lines: DataFrame, start_year: int = 2017, years: int = 3) -> DataFrame:
     """Least-squares line through each product's monthly revenue.
@@ -114,6 +116,9 @@ def rfm_segments(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.max(F.to_date("order_date")).alias("last_day"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("sale").alias("revenue"))
+    checkpoint_root(lines.sparkSession)
+    # Read three times below (reference day, cut points, scores): materialise once.
+    per = per.checkpoint()
     last_day = per.agg(F.max("last_day")).first()[0]
     per = per.withColumn("recency_days",
                          F.datediff(F.date_add(F.lit(last_day), 1), "last_day"))
