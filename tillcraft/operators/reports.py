@@ -26,13 +26,23 @@ def top_products_by_day_type(lines: DataFrame, k: int = 5) -> DataFrame:
                            F.col("product_name").asc_nulls_first()], k)
 
 
+def in_calendar_year(lines: DataFrame, year: int) -> DataFrame:
+    """Lines of one calendar year, as a timestamp range (a pushed-down
+    predicate). Lines read from a month-partitioned table also get a filter
+    on ``order_month``, which prunes the other months' folders."""
+    start, end = f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
+    out = lines.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
+                      & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
+    if "order_month" in lines.columns:
+        out = out.where(F.col("order_month").between(f"{year}-01", f"{year}-12"))
+    return out
+
+
 def store_quarterly_growth(lines: DataFrame, year: int = 2017) -> DataFrame:
     """Quarterly revenue per store in one year, with growth over the previous
     quarter with sales. The year filter is a timestamp range, so it reaches
     the scan as a pushed-down predicate."""
-    start, end = f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
-    in_year = lines.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
+    in_year = in_calendar_year(lines, year)
     grouped = (in_year.groupBy("store_name", F.quarter("order_date").alias("q"))
                .agg(F.sum("sale").alias("quarterly_revenue")))
     out = period_change(grouped, ["store_name"], ["q"], "quarterly_revenue", "growth_rate")
@@ -159,6 +169,8 @@ def store_quarterly_view(lines: DataFrame, name: str = "store_quarterly_sales")
 
 def store_quarterly_for_year(spark: SparkSession, name: str = "store_quarterly_sales",
                              year: int = 2019) -> DataFrame:
+    """One year of the quarterly view; the filter on the view's ``year`` is
+    pushed through its aggregation to the lines."""
     return (spark.table(name).where(F.col("year") == year)
             .orderBy(F.col("store_name").asc_nulls_first(), "year", "quarter"))
 

@@ -106,25 +106,38 @@ def create_warehouse(spark: SparkSession, database: str, location: str,
     return spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary")
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+
+
+def publish_fact(df: DataFrame, path: str) -> DataFrame:
+    """Write a dated table partitioned by ``order_month`` (``yyyy-MM``) so
+    readers filtering on the month read only those folders; returns the
+    table with its own columns."""
+    columns = df.columns
+    return publish(_by_month(df), path, partition_by=["order_month"]).select(*columns)
+
+
 def build_all(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
     """Write every warehouse table below ``root`` in dependency order and
     return the written tables. Staging is written before the facts so the
-    facts are built from the written staging tables."""
+    facts are built from the written staging tables; dated tables are
+    partitioned by order month."""
     wh = warehouse(spark, folder)
     out: dict[str, DataFrame] = {}
     for name in ("suppliers", "stores", "products", "customers"):
         out[name] = publish(wh.table(name), f"{root}/{name}")
     keyed = publish(wh.staged_keyed, f"{root}/_staged")
-    out["time_dim"] = publish(dims.time_dim(keyed), f"{root}/time_dim")
-    out["transactions"] = publish(staging_rows(keyed), f"{root}/transactions")
+    out["time_dim"] = publish_fact(dims.time_dim(keyed), f"{root}/time_dim")
+    out["transactions"] = publish_fact(staging_rows(keyed), f"{root}/transactions")
     from tillcraft.operators.enrich import enrich_lines, unmatched_lines
     from tillcraft.operators.merge import fold_lines
     master = dims.product_master(out["products"], out["suppliers"], out["stores"])
-    out["sales_lines"] = publish(enrich_lines(keyed, out["customers"], master),
-                                 f"{root}/sales_lines")
+    out["sales_lines"] = publish_fact(enrich_lines(keyed, out["customers"], master),
+                                      f"{root}/sales_lines")
     out["rejects"] = publish(unmatched_lines(keyed, wh.undatable, out["customers"], master),
                              f"{root}/rejects")
-    out["sales_orders"] = publish(fold_lines(out["sales_lines"]), f"{root}/sales_orders")
+    out["sales_orders"] = publish_fact(fold_lines(out["sales_lines"]), f"{root}/sales_orders")
     return out
 
 

@@ -112,6 +112,39 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+class PublishedWarehouse:
+    """The tables written by a warehouse refresh, read back for reporting.
+
+    Dated tables keep their ``order_month`` partition column, so reports
+    that filter on it read only the matching folders instead of re-staging
+    the raw feeds.
+    """
+
+    def __init__(self, spark: SparkSession, build: str):
+        self.spark = spark
+        self.build = build.rstrip("/")
+
+    @classmethod
+    def current(cls, spark: SparkSession, root: str) -> "PublishedWarehouse":
+        """The build that the last successful refresh below ``root`` published."""
+        return cls(spark, spark.read.text(f"{root.rstrip('/')}/_CURRENT").first()[0])
+
+    def table(self, name: str) -> DataFrame:
+        if name not in WAREHOUSE_TABLES:
+            raise KeyError(name)
+        return self.spark.read.parquet(f"{self.build}/{name}")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in WAREHOUSE_TABLES:
+            return self.table(name)
+        raise AttributeError(name)
+
+    @property
+    def master(self) -> DataFrame:
+        return dims.product_master(self.table("products"), self.table("suppliers"),
+                                   self.table("stores"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the warehouse tables, over views named
 # after the feeds. Used by the tests as an independent statement of the rules.
