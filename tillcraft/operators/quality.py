@@ -73,18 +73,28 @@ def redelivered_lines(txn: DataFrame) -> DataFrame:
 
 def reconciliation(txn: DataFrame, rejects: DataFrame, lines: DataFrame,
                    orders: DataFrame) -> DataFrame:
-    """One row balancing delivered lines against rejects and sales."""
-    k = F.lit(1).alias("_k")
-    feed = txn.agg(F.count(F.lit(1)).alias("delivered_rows")).select("*", k)
-    distinct = (txn.select("src_file", "src_line").distinct()
-                .agg(F.count(F.lit(1)).alias("distinct_lines")).select("*", k))
-    reasons = rejects.agg(*[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in
-                            ("missing_date", "missing_customer", "missing_product")]).select("*", k)
-    sales = lines.agg(F.count(F.lit(1)).alias("sales_lines"),
-                      F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
-                      F.coalesce(F.sum("sale"), F.lit(0)).cast("decimal(28,2)").alias("total_sale")
-                      ).select("*", k)
-    n_orders = orders.agg(F.count(F.lit(1)).alias("orders")).select("*", k)
-    return (feed.join(distinct, "_k").join(reasons, "_k").join(sales, "_k").join(n_orders, "_k")
-            .select("delivered_rows", "distinct_lines", "missing_date", "missing_customer",
-                    "missing_product", "sales_lines", "orders", "total_quantity", "total_sale"))
+    """One row balancing delivered lines against rejects and sales.
+
+    Each source is aggregated to one partial row; the partial rows are
+    stacked and combined by one final aggregation, so no join is needed.
+    """
+    parts = [
+        txn.agg(F.count(F.lit(1)).alias("delivered_rows")),
+        txn.select("src_file", "src_line").distinct()
+           .agg(F.count(F.lit(1)).alias("distinct_lines")),
+        rejects.agg(*[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in
+                      ("missing_date", "missing_customer", "missing_product")]),
+        lines.agg(F.count(F.lit(1)).alias("sales_lines"),
+                  F.sum("quantity").cast("bigint").alias("total_quantity"),
+                  F.sum("sale").cast("decimal(28,2)").alias("total_sale")),
+        orders.agg(F.count(F.lit(1)).alias("orders")),
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    return stacked.agg(
+        *[F.max(c).alias(c) for c in ("delivered_rows", "distinct_lines", "missing_date",
+                                      "missing_customer", "missing_product", "sales_lines",
+                                      "orders")],
+        F.coalesce(F.max("total_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        F.coalesce(F.max("total_sale"), F.lit(0)).cast("decimal(28,2)").alias("total_sale"))
