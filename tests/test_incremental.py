@@ -23,11 +23,11 @@ def test_runs_stopped_and_resumed_equal_batch(spark, tmp_path):
     real_write = ledger._write
     calls = {"n": 0}
 
-    def failing_write(df, name, batch_id):
+    def failing_write(*args):
         calls["n"] += 1
         if calls["n"] == 3:
             raise RuntimeError("simulated executor loss")
-        return real_write(df, name, batch_id)
+        return real_write(*args)
 
     ledger._write = failing_write
     with pytest.raises(RuntimeError):

@@ -45,8 +45,10 @@ def test_csv_export_keeps_awkward_names(spark, tmp_path):
     from tillcraft.operators.dimensions import load_products
     from tillcraft.sources.csv_files import csv_scan, csv_sink
     products = load_products(feed)
-    csv_sink(products, str(tmp_path / "p"))
-    csv_sink(products, str(tmp_path / "p"))  # a second export replaces the first
+    csv_sink(products.limit(1), str(tmp_path / "p"))
+    with pytest.raises(Exception):
+        csv_sink(products, str(tmp_path / "p"))  # an existing export is kept ...
+    csv_sink(products, str(tmp_path / "p"), replace=True)  # ... unless replacing is asked for
     back = csv_scan(spark, str(tmp_path / "p"), {"product_id": "bigint",
                                                 "product_price": "decimal(12,2)",
                                                 "supplier_id": "bigint", "store_id": "bigint"})

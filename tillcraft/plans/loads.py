@@ -6,6 +6,8 @@ fresh folder below ``spark.checkpoint.dir``) and returns the written table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,23 +147,29 @@ def nightly_refresh(spark: SparkSession, folder: str, target: str | None = None)
     """Rebuild the whole warehouse and report each table's row count.
 
     Tables are written to a fresh build folder; only when every step has
-    succeeded is the build recorded as current in ``<target>/_CURRENT``, so a
-    failed run publishes nothing and a rerun yields the same tables.
+    succeeded is the build appended to ``<target>/_builds``, whose latest row
+    names the current build. A failed run publishes nothing, a rerun yields
+    the same tables, and earlier builds are kept.
     """
     root = _target(spark, target, "warehouse")
-    build = f"{root}/build-{scratch_path(spark, 'b').rsplit('-', 1)[-1]}"
+    build = f"{root}/build-{uuid.uuid4().hex}"
     tables = build_all(spark, folder, build)
     counts = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
-    spark.createDataFrame([(build,)], "path string").coalesce(1).write.mode(
-        "overwrite").text(f"{root}/_CURRENT")
+    spark.createDataFrame([(build,)], "path string").select(
+        "path", F.localtimestamp().alias("built_at")).coalesce(1).write.mode(
+        "append").parquet(f"{root}/_builds")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def export_clean_products_csv(spark: SparkSession, folder: str,
-                              target: str | None = None) -> DataFrame:
-    """Export cleaned products as a headered CSV folder and read it back."""
+def export_clean_products_csv(spark: SparkSession, folder: str, target: str | None = None,
+                              replace: bool = False) -> DataFrame:
+    """Export cleaned products as a headered CSV folder and read it back.
+
+    ``replace=True`` replaces an earlier export in ``target``; without a
+    target the export goes to a new folder.
+    """
     path = _target(spark, target, "products_csv")
-    csv_sink(warehouse(spark, folder).products, path)
+    csv_sink(warehouse(spark, folder).products, path, replace=replace)
     return csv_scan(spark, path, {
         "product_id": "bigint", "product_price": "decimal(12,2)",
         "supplier_id": "bigint", "store_id": "bigint"}).select(
@@ -212,7 +220,7 @@ def incremental_sales_load(spark: SparkSession, folder: str, target: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the loads, over views named after the feeds.
+# DuckDB statements of the loads, over views named after the feeds.
 
 _W = f"WITH {SALES_LINES_CTES}"
 

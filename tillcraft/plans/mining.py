@@ -34,7 +34,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return fc.rfm_segments(warehouse(spark, folder).sales_lines)
 
 
-# Reference SQL (DuckDB): the trend fitted with regr_slope over a dense
+# DuckDB statement of the trend: fitted with regr_slope over a dense
 # 36-month grid in which months without lines have zero revenue.
 PRODUCT_REVENUE_TREND_SQL = f"""WITH {SALES_LINES_CTES},
 m AS (SELECT product_id, (year(order_date) - 2017) * 12 + month(order_date) - 1 AS t,

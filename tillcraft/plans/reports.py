@@ -132,7 +132,7 @@ def approx_line_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports.
+# DuckDB statements of the reports.
 
 _W = f"WITH {SALES_LINES_CTES}"
 _MONTH = "strftime(order_date, '%Y-%m')"

@@ -127,7 +127,9 @@ class PublishedWarehouse:
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> "PublishedWarehouse":
         """The build that the last successful refresh below ``root`` published."""
-        return cls(spark, spark.read.text(f"{root.rstrip('/')}/_CURRENT").first()[0])
+        latest = (spark.read.parquet(f"{root.rstrip('/')}/_builds")
+                  .orderBy(F.col("built_at").desc(), F.col("path").desc()).first())
+        return cls(spark, latest["path"])
 
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
@@ -146,7 +148,7 @@ class PublishedWarehouse:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the warehouse tables, over views named
+# DuckDB statements of the warehouse tables, over views named
 # after the feeds. Used by the tests as an independent statement of the rules.
 
 SALES_LINES_CTES = r"""

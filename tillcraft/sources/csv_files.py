@@ -22,14 +22,16 @@ def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None
     return df
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with a headered CSV export.
-
-    A field holding a comma, quote or line break is quoted with inner quotes
-    doubled; NULL is written as an empty field, and an empty string as
-    ``""`` so the two stay apart.
+def csv_sink(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a headered CSV export to the folder ``path``.
+
+    With ``replace`` the export replaces what the folder held (the caller
+    asks for it); otherwise an existing folder is an error. A field holding
+    a comma, quote or line break is quoted with inner quotes doubled; NULL
+    is written as an empty field, and an empty string as ``""`` so the two
+    stay apart.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite" if replace else "errorifexists")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("quoteAll", False).option("emptyValue", '""').option("nullValue", "")

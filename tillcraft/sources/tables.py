@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish(df: DataFrame, path: str, mode: str = "overwrite",
+def publish(df: DataFrame, path: str, mode: str = "errorifexists",
             partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table."""
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    By default an existing table at ``path`` is an error: jobs write to new
+    locations and never remove data they did not create.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

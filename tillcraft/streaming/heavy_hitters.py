@@ -1,7 +1,7 @@
 """Products on at least a given share of streamed lines, in bounded memory.
 
 A Misra-Gries summary of ``k`` counters is kept as a table of at most ``k``
-rows. Each micro-batch is counted exactly with a distributed aggregation,
+rows, one new version per chunk (a replayed chunk writes a new attempt). Each micro-batch is counted exactly with a distributed aggregation,
 added to the summary, and pruned back to ``k`` counters by subtracting the
 (k+1)-th largest count (summaries of this kind are mergeable). A count
 underestimates the truth by at most (N - sum of counters) / (k + 1), so the
@@ -10,6 +10,8 @@ state never grows with the number of distinct products.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +25,30 @@ class HeavyHitters:
         self.root = root.rstrip("/")
         self.k = k
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> dict[int, tuple[str, int]]:
+        """Committed summaries: batch id -> (attempt, lines so far)."""
         try:
             meta = self.spark.read.parquet(f"{self.root}/meta")
         except AnalysisException:
-            return []
-        return sorted(r.batch_id for r in meta.select("batch_id").collect())
+            return {}
+        out: dict[int, tuple[str, int]] = {}
+        for r in meta.orderBy("batch_id", "attempt").collect():  # one row per chunk
+            out.setdefault(r.batch_id, (r.attempt, r.n))
+        return out
 
     def _state(self, before: int | None = None) -> tuple[DataFrame, int]:
-        versions = [v for v in self._versions() if before is None or v < before]
+        versions = {v: a for v, a in self._versions().items() if before is None or v < before}
         if not versions:
             return self.spark.createDataFrame([], _STATE), 0
-        v = versions[-1]
-        n = self.spark.read.parquet(f"{self.root}/meta/batch_id={v}").first()["n"]
-        return self.spark.read.parquet(f"{self.root}/counters/batch_id={v}"), n
+        v = max(versions)
+        attempt, n = versions[v]
+        return self.spark.read.parquet(
+            f"{self.root}/counters/batch_id={v}/attempt={attempt}"), n
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self._versions():
             return
+        attempt = f"a{uuid.uuid4().hex}"
         prev, n_prev = self._state(before=batch_id)
         lines = (batch.select("src_file", "src_line", "product_id").distinct()
                  .where(F.col("product_id").isNotNull()))
@@ -51,10 +59,11 @@ class HeavyHitters:
         top = [r.c for r in combined.orderBy(F.col("c").desc()).limit(self.k + 1).collect()]
         cut = top[-1] if len(top) > self.k else 0
         pruned = (combined.withColumn("c", F.col("c") - F.lit(cut)).where(F.col("c") > 0))
-        pruned.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/counters/batch_id={batch_id}")
-        self.spark.createDataFrame([(n,)], "n bigint").coalesce(1).write.mode(
-            "overwrite").parquet(f"{self.root}/meta/batch_id={batch_id}")
+        pruned.coalesce(1).write.parquet(
+            f"{self.root}/counters/batch_id={batch_id}/attempt={attempt}")
+        # Written last: the summary of this chunk is committed.
+        self.spark.createDataFrame([(n,)], "n bigint").coalesce(1).write.parquet(
+            f"{self.root}/meta/batch_id={batch_id}/attempt={attempt}")
 
     def report(self, share: float = 0.01) -> DataFrame:
         """Every product possibly on ``share`` of the lines, with its count.
