@@ -105,3 +105,37 @@ def test_segments_cover_every_buyer(spark):
     assert ((champions.r_score >= 4) & (champions.f_score >= 4) & (champions.m_score >= 4)).all()
     assert set(seg.segment) <= {"Champions", "Loyal", "Big spenders", "New", "At risk",
                                 "Hibernating", "Needs attention"}
+
+
+def _cut(values, q):
+    """Smallest value with at least a q share of values at or below it."""
+    s = sorted(values)
+    for v in s:
+        if sum(1 for x in s if x <= v) >= q * len(s):
+            return v
+    return s[-1]
+
+
+def _score(v, cuts):
+    return 1 + sum(1 for c in cuts if v > c)
+
+
+def test_segments_match_exact_quintiles(spark):
+    lines = warehouse(spark, data_dir("sf0.001")).sales_lines
+    pdf = lines.select("customer_id", "order_id", "order_date", "sale").toPandas()
+    pdf["day"] = pdf.order_date.dt.normalize()
+    per = pdf.groupby("customer_id").agg(last=("day", "max"), orders=("order_id", "nunique"),
+                                         revenue=("sale", "sum"))
+    ref = per["last"].max() + pd.Timedelta(days=1)
+    per["recency"] = (ref - per["last"]).dt.days
+    per["revenue"] = per["revenue"].astype(float)
+    qs = [0.2, 0.4, 0.6, 0.8]
+    cuts = {c: [_cut(list(per[c]), q) for q in qs] for c in ("recency", "orders", "revenue")}
+    got = {x.customer_id: x for x in fc.rfm_segments(lines).collect()}
+    assert set(got) == set(per.index)
+    for cid, row in per.iterrows():
+        g = got[cid]
+        assert g.recency_days == row.recency and g.orders == row.orders
+        assert g.r_score == 6 - _score(row.recency, cuts["recency"])
+        assert g.f_score == _score(row.orders, cuts["orders"])
+        assert g.m_score == _score(row.revenue, cuts["revenue"])
