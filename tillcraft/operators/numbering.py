@@ -9,6 +9,8 @@ total of the per-partition counts, a table with one row per partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,25 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], name: str,
-                   start: int = 1, partitions: int | None = None) -> DataFrame:
+                   start: int = 1, partitions: int | None = None,
+                   materialise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order_cols``.
 
     ``order_cols`` must form a unique key, so the numbering is deterministic.
+    The locally numbered rows are fixed by a reliable checkpoint, or by
+    ``materialise`` (for example writing them as a table that is needed
+    anyway), so counts and positions always come from the same rows.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    if materialise is None:
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint(eager=True)
+    else:
+        ranged = materialise(ranged)
     ranged = (ranged
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))

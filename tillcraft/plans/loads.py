@@ -129,7 +129,7 @@ def build_all(spark: SparkSession, folder: str, root: str) -> dict[str, DataFram
     out: dict[str, DataFrame] = {}
     for name in ("suppliers", "stores", "products", "customers"):
         out[name] = publish(wh.table(name), f"{root}/{name}")
-    keyed = publish(wh.staged_keyed, f"{root}/_staged")
+    keyed = wh.staged_keyed_at(f"{root}/_staged")
     out["time_dim"] = publish_fact(dims.time_dim(keyed), f"{root}/time_dim")
     out["transactions"] = publish_fact(staging_rows(keyed), f"{root}/transactions")
     from tillcraft.operators.enrich import enrich_lines, unmatched_lines

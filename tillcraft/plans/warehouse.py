@@ -82,6 +82,12 @@ class Warehouse:
         """Staged lines with calendar fields and ``time_id`` (materialised once)."""
         return dense_sequence(self.staged_calendar, TIME_ORDER, "time_id")
 
+    def staged_keyed_at(self, path: str) -> DataFrame:
+        """Staged lines with ``time_id``, numbered rows written as a table at ``path``."""
+        from tillcraft.sources.tables import publish
+        return dense_sequence(self.staged_calendar, TIME_ORDER, "time_id",
+                              materialise=lambda d: publish(d, path))
+
     @cached_property
     def transactions(self) -> DataFrame:
         return staging_rows(self.staged_keyed)
