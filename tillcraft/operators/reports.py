@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcraft.functions import day_type, half_year, month_label, quarter_label, season
+from tillcraft.functions import day_type, half_year, month_label, season
 from tillcraft.operators.analytics import flag_above_mean, period_change, top_k
 
 REVENUE = "decimal(28,2)"
