@@ -266,7 +266,8 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     cohort = F.min("activity_month").over(Window.partitionBy("customer_id"))
     return (monthly.withColumn("cohort_month", cohort)
             .groupBy("cohort_month", "activity_month")
-            .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("revenue").cast(REVENUE).alias("revenue")))
 
 
 def hourly_sales_profile(lines: DataFrame) -> DataFrame:
