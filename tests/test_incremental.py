@@ -50,3 +50,18 @@ def test_replayed_chunk_changes_nothing(spark, tmp_path):
     before = spark_rows(ledger.sales_orders())
     ledger.process(txn, 0)
     assert_rows_equal(spark_rows(ledger.sales_orders()), before)
+
+
+def test_copies_in_later_chunks_count_once(spark, tmp_path):
+    path = data_dir("sf0.001")
+    wh, ledger = _ledger(spark, path, str(tmp_path / "state"))
+    txn = wh.feed("txn_feed")
+    files = sorted(r.src_file for r in txn.select("src_file").distinct().collect())
+    first, second = files[: len(files) // 2], files[len(files) // 2:]
+    # Chunk 0 holds the first half of the files; chunk 1 the second half plus
+    # a redelivered copy of every line of three files from chunk 0.
+    ledger.process(txn.where(txn.src_file.isin(first)), 0)
+    ledger.process(txn.where(txn.src_file.isin(second + first[:3])), 1)
+    assert_rows_equal(spark_rows(ledger.sales_lines()), spark_rows(wh.sales_lines))
+    assert_rows_equal(spark_rows(ledger.rejects()), spark_rows(wh.rejects))
+    assert_rows_equal(spark_rows(ledger.sales_orders()), spark_rows(wh.sales_orders))
