@@ -2,6 +2,7 @@
 including a run that fails part-way and is redone."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows_equal, data_dir, spark_rows
 from tillcraft.plans.warehouse import warehouse
@@ -65,3 +66,20 @@ def test_copies_in_later_chunks_count_once(spark, tmp_path):
     assert_rows_equal(spark_rows(ledger.sales_lines()), spark_rows(wh.sales_lines))
     assert_rows_equal(spark_rows(ledger.rejects()), spark_rows(wh.rejects))
     assert_rows_equal(spark_rows(ledger.sales_orders()), spark_rows(wh.sales_orders))
+
+
+def test_compaction_keeps_results(spark, tmp_path):
+    path = data_dir("sf0.001")
+    wh, ledger = _ledger(spark, path, str(tmp_path / "state"))
+    txn = wh.feed("txn_feed")
+    load_pending(txn, ledger, files_per_run=150, max_runs=3)
+    upto = ledger.compact()
+    assert upto == 2
+    load_pending(txn, ledger, files_per_run=150, max_runs=2)
+    ledger.compact()
+    load_pending(txn, ledger, files_per_run=400)
+    assert_rows_equal(spark_rows(ledger.sales_orders()), spark_rows(wh.sales_orders))
+    assert_rows_equal(spark_rows(ledger.sales_lines()), spark_rows(wh.sales_lines))
+    daily = wh.sales_lines.groupBy("product_name", F.to_date("order_date").alias("sale_date")) \
+        .agg(F.sum("sale").alias("daily_sales"), F.count(F.lit(1)).alias("lines"))
+    assert_rows_equal(spark_rows(ledger.daily_product_sales()), spark_rows(daily))
