@@ -28,3 +28,11 @@ def test_dense_sequence_with_a_hot_value(spark):
 def test_dense_sequence_empty_input(spark):
     df = spark.createDataFrame([], "order_date timestamp_ntz, order_id long, line_no int")
     assert dense_sequence(df, ["order_date", "order_id", "line_no"], "time_id").count() == 0
+
+
+def test_range_partitions_follow_input_size(spark):
+    from tillcraft.operators.numbering import range_partitions
+    df = spark.range(200_000).select("id", (F.col("id") * 3).alias("x"))
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(df) == base
+    assert range_partitions(df, target_bytes=64 * 1024) > base
