@@ -52,7 +52,7 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values[offsets[i]:offsets[i + 1]]``; empty segments give 0."""
-    total = np.concatenate([np.zeros(1, np.result_type(values.dtype, np.int64)), np.cumsum(values)])
+    total = np.concatenate([[0], np.cumsum(values)])
     return total[offsets[1:]] - total[offsets[:-1]]
 
 

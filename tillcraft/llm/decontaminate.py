@@ -11,37 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcraft.llm.blocks import BLOCK_BYTES, blocks, column, ragged_index, segment_sums, strings, utf8
+from tillcraft.llm.blocks import BLOCK_BYTES, blocks, column, ragged_index, segment_sums
 from tillcraft.llm.fm_index import FMIndex
+from tillcraft.llm.words import Words
 
 #: Benchmark text that a task holds at once; a larger benchmark is searched in several blocks.
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_WORD = np.zeros(256, bool)
-_WORD[48:58] = _WORD[97:123] = _WORD[128:] = True
-
-
-class Words:
-    """The words of a block of texts: lower-cased runs of digits, letters and all characters beyond ASCII."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        data, offsets = utf8(texts)
-        data = _LOWER[data]
-        inside = np.concatenate([[False], _WORD[data], [False]])
-        edge = inside[1:] != inside[:-1]
-        # A text's first byte begins a word of its own even if the text before ends in one.
-        joins = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
-        joins = joins[inside[joins] & inside[joins + 1]]
-        at = np.flatnonzero(edge)
-        self.begins = np.insert(at[0::2], np.searchsorted(at[0::2], joins), joins)
-        self.ends = np.insert(at[1::2], np.searchsorted(at[1::2], joins), joins)
-        self.text_offsets = offsets
-        self.of_text = np.searchsorted(self.begins, offsets)
-        sizes = np.concatenate([[0], np.cumsum(self.ends - self.begins)])
-        self.values = strings(data[inside[1:-1]], sizes)
-
 
 class Windows:
     """A block of benchmark items as windows of word numbers."""

@@ -12,10 +12,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.llm import byte_bpe, decontaminate, exact_dedup, token_counts, token_files
+from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, exact_dedup, language, near_dedup, repeats,
+                           token_counts, token_files, toxicity)
 from tillcraft.llm.blocks import column
 
 #: Documents of more tokens do not fit the context of a small model.
@@ -68,3 +69,43 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a small model's context."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def _remainder(parts: int) -> Column:
+    """The part of the corpus that a document belongs to, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of each document; a third of the corpus is held out of training."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").filter(_remainder(3) != 1))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document; a quarter of the corpus is held out of training."""
+    docs = _table(spark, folder, "documents")
+    model = language.fit_language(docs.filter(_remainder(4) != 2))
+    return language.predict_language(docs, model).select(
+        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines removed from each document because five or more sources share them, and a digest of what is left."""
+    cleaned = boilerplate.remove_boilerplate(_table(spark, folder, "documents"), min_sites=5)
+    return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document because a smaller document has the same 50 bytes, and a digest of the rest."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
