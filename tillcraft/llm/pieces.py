@@ -50,7 +50,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], fold: bool = False,
-                 remembered: int = 2_000_000) -> None:
+                 remembered: int = 1_000_000) -> None:
         self._encode, self._fold, self._remembered = encode, fold, remembered
         self._known = pa.array([], pa.large_string())
         self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int32)
@@ -108,8 +108,8 @@ def library_encoder(tokenizer: Tokenizer, space: str,
 
     def run(with_: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for at in range(0, len(pieces), 50 * at_once):
-            groups = [pieces[k:k + at_once] for k in range(at, min(at + 50 * at_once, len(pieces)), at_once)]
+        for at in range(0, len(pieces), 20 * at_once):
+            groups = [pieces[k:k + at_once] for k in range(at, min(at + 20 * at_once, len(pieces)), at_once)]
             for group, found in zip(groups, with_.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
                 ids.append(np.array(found.ids, np.int32))
                 counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)).astype(np.int32))

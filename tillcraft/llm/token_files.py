@@ -22,7 +22,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.blocks import blocks, column
+from tillcraft.llm.blocks import BLOCK_BYTES, blocks, column
 from tillcraft.llm.pieces import PieceEncoder, library_encoder
 from tillcraft.session import scratch_path
 
@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, path, first, n_tokens, n_docs = None, f"{folder}/{uuid.uuid4().hex}.arrow", None, 0, 0
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES // 2):
             if writer is None:
                 writer, first = _Writer(path, length, kind), column(block, "doc_id")[0].as_py()
             ids, offsets = _encoder(shared.value)(column(block, "text"))
