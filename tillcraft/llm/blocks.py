@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once in a task. Larger batches are not split, smaller ones are joined.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
@@ -37,7 +37,8 @@ def column(table: pa.Table, name: str) -> pa.Array:
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and each text's offsets. A null text is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if not pa.types.is_large_binary(texts.type):
+        texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

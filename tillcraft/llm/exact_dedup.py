@@ -76,7 +76,7 @@ _PARTIAL = "n_bytes bigint, content_hash bigint, text binary, keep_id bigint, co
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 keep: str = "largest", held_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
+                 keep: str = "largest", held_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
     """One row per distinct text: ``text_sha256, keep_id, group_size``.
 
     Each scan task first merges its own copies in tries, one subtree for each

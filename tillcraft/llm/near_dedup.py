@@ -134,7 +134,7 @@ def linked_sets(shingles: np.ndarray, offsets: np.ndarray, similarity_percent: i
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 4 << 20):
+        for block in blocks(batches, 2 << 20):
             for at in range(0, block.num_rows, 1 << 14):
                 part = block.slice(at, 1 << 14)
                 shingles, offsets = shingle_sets(column(part, "text"), words)

@@ -50,7 +50,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], fold: bool = False,
-                 remembered: int = 1_000_000) -> None:
+                 remembered: int = 600_000) -> None:
         self._encode, self._fold, self._remembered = encode, fold, remembered
         self._known = pa.array([], pa.large_string())
         self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int32)

@@ -3,7 +3,7 @@
 A suffix array would rank every byte position. Here only synchronised positions
 are ranked: in each window of ``length`` bytes, the one whose first ``STEP`` bytes
 hash lowest. Equal windows choose the same position, so nothing is missed, and
-about one position in eighteen remains.
+about one position in fourteen remains.
 
 Positions start with the rank of their first ``STEP`` bytes. Each round pairs that
 rank with the rank of the bytes next to it, at a growing offset, and Spark brings
@@ -24,13 +24,20 @@ from pyspark.sql import functions as F
 
 from tillcraft.llm.blocks import blocks, column, ragged_index, utf8
 from tillcraft.llm.hashing import SubstringHashes, mixed
+from tillcraft.session import scratch_path
 
 #: Bytes of the first rank.
-STEP = 16
+STEP = 24
 #: Size of the filters that tell tasks which ranks repeat: 8 MB, whatever the corpus. A fuller
 #: filter lets more unique positions through to the next round, where they leave.
 FILTER_BITS = 26
-_HASH_BLOCK = 4 << 20
+#: Bits of a rank that are shuffled where a chance collision only costs work.
+CODE_BITS = 40
+#: Positions in a stretch, on average.
+CHUNK = 16
+_HASH_BLOCK = 2 << 20
+#: A run of window starts: the document, bits of its text that tell rows of one identifier apart, and the run.
+_PLACED = "id bigint, check int, place bigint"
 
 
 class Positions:
@@ -62,7 +69,8 @@ class Positions:
         self.at, self.text, self.first, self.last = chosen[new], text[new], starts[new], starts[ends]
 
     def ranks(self) -> np.ndarray:
-        return self.hashes.between(self.at, self.at + STEP) if len(self.at) else np.zeros(0, np.uint64)
+        """Fingerprints of the first ``STEP`` bytes, mixed anew, as the hashes that chose the positions are all low."""
+        return mixed(self.hashes.between(self.at, self.at + STEP), 9) if len(self.at) else np.zeros(0, np.uint64)
 
 
 def _marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -71,13 +79,13 @@ def _marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def _filter_of(codes: DataFrame) -> Broadcast:
-    """A fixed-size bitmap of the 64-bit ``code`` column; Spark merges its words."""
-    slot = F.shiftrightunsigned("code", 64 - FILTER_BITS)
-    words = (codes.select(F.shiftright(slot, 6).alias("word"), F.expr(
-        f"shiftleft(1L, int(shiftrightunsigned(code, {64 - FILTER_BITS}) & 63))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    """A fixed-size bitmap of the ``code`` column (``CODE_BITS`` wide); Spark merges its words."""
+    slot = F.shiftright("code", CODE_BITS - FILTER_BITS)
+    words = (codes.select(F.shiftright(slot, 6).cast("int").alias("word"), F.expr(
+        f"shiftleft(1L, int(shiftright(code, {CODE_BITS - FILTER_BITS}) & 63))").alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return codes.sparkSession.sparkContext.broadcast(bits)
 
 
@@ -85,99 +93,168 @@ def _signed(codes: np.ndarray) -> pa.Array:
     return pa.array(codes.view(np.int64))
 
 
-def _place(check: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Window starts ``first`` to ``last`` of a text in one number, with bits that tell texts of one identifier apart."""
-    return (check & 0x7FFFFF) << 40 | first << 8 | (last - first)
+def _short(codes: np.ndarray) -> pa.Array:
+    return _signed(codes >> np.uint64(64 - CODE_BITS))
+
+
+def _place(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Window starts ``first`` to ``last`` of a text in one number."""
+    return first << 31 | (last - first)
+
+
+def _settled(rows: DataFrame, more: str) -> DataFrame:
+    """Rows of equal ``around`` in documents behind the smallest are settled; those of the smallest stay open."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, head = None, None
+        for batch in batches:
+            around, ids = (batch.column(c).to_numpy() for c in ("around", "id"))
+            new = np.concatenate([[around[0] != before], around[1:] != around[:-1]])
+            heads = np.concatenate([[ids[0] if head is None else head], ids[new]])
+            settled = ids > heads[np.cumsum(new)]
+            before, head = around[-1], heads[-1]
+            others = batch.schema.names[4:]  # a settled row needs no more than its place
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:4], pa.array(settled), *(pa.array(batch.column(c).to_numpy(), mask=settled) for c in others)],
+                ["id", "check", "place", "settled", *others])
+
+    return (rows.repartition("around").sortWithinPartitions("around", "id")
+            .mapInArrow(settle, f"{_PLACED}, settled boolean{more}"))
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``id, places``: the window starts of each text whose ``length`` bytes also start in a document with a smaller id."""
-    def scanned(blocks_: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block in blocks(blocks_, _HASH_BLOCK):
+    """``id, check, places``: the window starts of each text whose ``length`` bytes also start in a document with a smaller id."""
+    spark = docs.sparkSession
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Positions, np.ndarray]]:
+        for block in blocks(batches, _HASH_BLOCK):
             found = Positions(column(block, "text"), length)
             if len(found.at):
                 yield block, found, found.ranks()
 
+    def identity(block: pa.Table, found: Positions, first: np.ndarray, last: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
+        base = found.offsets[text]
+        return [column(block, "id").to_numpy()[text], column(block, "check").to_numpy()[text], _place(first - base, last - base)]
+
+    # Long repeats first: stretches of about CHUNK positions, cut where the text itself says so. Where a
+    # smaller document has the same stretch, all of its windows are settled by one row.
+    def stretches(found: Positions, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cut = ranks % np.uint64(CHUNK) == 0
+        cut[0] = True
+        cut[1:] |= found.text[1:] != found.text[:-1]
+        begins = np.flatnonzero(cut)
+        return begins, np.append(begins[1:], len(cut)) - 1
+
+    def long_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, ranks in scanned(batches):
+            begins, ends = stretches(found, ranks)
+            first, last = found.first[begins], found.last[ends]
+            around = found.hashes.between(first, last + length)
+            own = identity(block, found, first, last, found.text[begins])
+            yield pa.RecordBatch.from_arrays([_signed(around), *map(pa.array, own)], ["around", "id", "check", "place"])
+
+    path = scratch_path(spark, "long-repeats")
+    _settled(docs.mapInArrow(long_parts, f"around bigint, {_PLACED}"), "").write.parquet(path)
+    long_ = spark.read.parquet(path)
+    unsettled = _filter_of(long_.filter("not settled").select("id", "place").mapInArrow(_position_codes, "code bigint"))
+
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Positions, np.ndarray, np.ndarray]]:
+        """Positions outside settled stretches. The smallest document with a window always has it there."""
+        for block, found, ranks in scanned(batches):
+            begins, ends = stretches(found, ranks)
+            ids, _, place = identity(block, found, found.first[begins], found.last[ends], found.text[begins])
+            keep = np.repeat(_marked(unsettled.value, _position_code(ids, place)), ends - begins + 1)
+            yield block, found, ranks, np.flatnonzero(keep)
+
     def first_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, ranks in scanned(batches):
-            yield pa.RecordBatch.from_arrays([_signed(ranks)], ["code"])
+        for _, _, ranks, keep in remaining(batches):
+            yield pa.RecordBatch.from_arrays([_short(ranks[keep])], ["code"])
 
     repeated = docs.mapInArrow(first_ranks, "code bigint").groupBy("code").agg(F.count("*").alias("n")).filter("n > 1")
     seen_twice = _filter_of(repeated)
 
     half = (length - STEP + 1) // 2
 
-    def identity(block: pa.Table, found: Positions, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        text = found.text[keep]
-        base = found.offsets[text]
-        check = column(block, "check").to_numpy()[text].astype(np.int64)
-        return column(block, "id").to_numpy()[text], _place(check, found.first[keep] - base, found.last[keep] - base)
-
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, found, ranks in scanned(batches):
-            keep = np.flatnonzero(_marked(seen_twice.value, ranks))
+        for block, found, ranks, keep in remaining(batches):
+            keep = keep[_marked(seen_twice.value, ranks[keep])]
             at, first, last, rank = found.at[keep], found.first[keep], found.last[keep], ranks[keep]
             around = mixed(found.hashes.between(first, last + length) + (at - first).astype(np.uint64), 3)
             begin, end = found.offsets[found.text[keep]], found.offsets[found.text[keep] + 1]
             # Every window holds the first rank and ``half`` more bytes on one side of it.
             right = mixed(found.hashes.between(at, np.minimum(at + STEP + half, end)) ^ rank, 1)
             left = mixed(found.hashes.between(np.maximum(at - half, begin), at + STEP) ^ rank, 2)
-            ids, place = identity(block, found, keep)
-            yield pa.RecordBatch.from_arrays(
-                [_signed(rank), _signed(around), pa.array(ids), pa.array(place),
-                 _signed((right & np.uint64(0xFFFFFFFF00000000)) | (left >> np.uint64(32)))],
-                ["code", "around", "id", "place", "sides"])
+            own = identity(block, found, first, last, found.text[keep])
+            yield pa.RecordBatch.from_arrays([_signed(around), *map(pa.array, own), _short(right), _short(left)],
+                                             ["around", "id", "check", "place", "right", "left"])
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of (code, around, id): the first document of each surroundings stays open, later ones are settled."""
-        before = None
-        for batch in batches:
-            code, around, ids, place, sides = (c.to_numpy() for c in batch.columns)
-            new = np.concatenate([[True], (code[1:] != code[:-1]) | (around[1:] != around[:-1])])
-            if before is not None and before[:2] == (code[0], around[0]):
-                new[0] = False
-            group = np.cumsum(new) - 1
-            heads = ids[np.flatnonzero(new)]
-            if not new[0]:
-                heads, group = np.concatenate([[before[2]], heads]), group + 1
-            settled = ids > heads[group]
-            before = (code[-1], around[-1], heads[group[-1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a) for a in (code, ids, place, sides, settled)], ["code", "id", "place", "sides", "settled"])
-
-    rows = docs.mapInArrow(surroundings, "code bigint, around bigint, id bigint, place bigint, sides bigint")
-    ranked = (rows.repartition("code", "around").sortWithinPartitions("code", "around", "id")
-              .mapInArrow(settle, "code bigint, id bigint, place bigint, sides bigint, settled boolean").checkpoint())
-    settled = ranked.filter("settled").select("id", "place")
+    path = scratch_path(spark, "repeats")
+    rows = docs.mapInArrow(surroundings, f"around bigint, {_PLACED}, right bigint, left bigint")
+    _settled(rows, ", right bigint, left bigint").write.parquet(path)
+    ranked = spark.read.parquet(path)
+    settled = long_.union(ranked.select(long_.columns)).filter("settled").drop("settled")
 
     # Second length: open positions that share the rank and one side with other surroundings.
-    side = F.explode(F.array(F.xxhash64("code", F.shiftright("sides", 32), F.lit(1)),
-                             F.xxhash64("code", F.expr("sides & 4294967295L"), F.lit(2))))
-    open_ = ranked.filter("not settled").select("id", "place", side.alias("pair"))
-    shared = open_.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
-    still_open = open_.join(shared, "pair").select(F.xxhash64("id", "place").alias("key"), "id", "place").distinct()
-    # The scan looks positions up by a hash that numpy and Spark compute alike.
-    marks = still_open.mapInArrow(_position_codes, "code bigint")
-    half_open = _filter_of(marks)
-
-    def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, found, _ in scanned(batches):
-            ids, place = identity(block, found, np.arange(len(found.at)))
-            keep = np.flatnonzero(_marked(half_open.value, _position_code(ids, place)))
-            sizes = found.last[keep] - found.first[keep] + 1
-            starts = ragged_index(found.first[keep], sizes)
-            text = np.repeat(found.text[keep], sizes)
-            begin = starts - found.offsets[text]
-            check = column(block, "check").to_numpy()[text].astype(np.int64)
+    open_ = ranked.filter("not settled").select("id", "place", F.posexplode(F.array("right", "left")).alias("side", "pair"))
+    shared = open_.groupBy("side", "pair").agg(F.count("*").alias("n")).filter("n > 1")
+    # The scan looks positions up by a hash that is computed in one place for both.
+    half_open = _filter_of(open_.join(shared, ["side", "pair"]).select("id", "place").mapInArrow(_position_codes, "code bigint"))
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, ranks, keep in remaining(batches):
+            ids, check, place = identity(block, found, found.first[keep], found.last[keep], found.text[keep])
+            marked = _marked(half_open.value, _position_code(ids, place)) & _marked(seen_twice.value, ranks[keep])
+            keep, ids, check, place = keep[marked], ids[marked], check[marked], place[marked]
+            begin, sizes = found.first[keep], found.last[keep] - found.first[keep] + length
+            data, _ = utf8(column(block, "text"))
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            around = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(keep), [
+                None, pa.py_buffer(ends), pa.py_buffer(data[ragged_index(begin, sizes)])])
             yield pa.RecordBatch.from_arrays(
-                [_signed(found.hashes.between(starts, starts + length)), pa.array(column(block, "id").to_numpy()[text]),
-                 pa.array(_place(check, begin, begin))], ["code", "id", "place"])
-
-    # Last length: single windows of the few positions at the edges of a repeat.
-    windows = docs.mapInArrow(whole_windows, "code bigint, id bigint, place bigint")
-    owners = windows.groupBy("code").agg(F.min("id").alias("owner"), F.max("id").alias("other")).filter("owner < other")
-    edges = windows.join(owners, "code").filter("id > owner").select("id", "place")
-    return settled.union(edges).groupBy("id", F.shiftright("place", 40).alias("check")).agg(F.collect_set("place").alias("places"))
+                [_signed(ranks[keep]), pa.array(ids), pa.array(check), pa.array(place), around.cast(pa.binary())],
+                ["code", "id", "check", "place", "bytes"])
+
+    # Last length: whole windows of the few positions at the edges of a repeat. Equal windows have
+    # the same rank, so they meet in one partition and never leave it.
+    single = (docs.mapInArrow(edges, f"code bigint, {_PLACED}, bytes binary")
+              .repartition("code").sortWithinPartitions("code")
+              .mapInArrow(lambda batches: _compare_windows(batches, length), _PLACED))
+    return settled.union(single).groupBy("id", "check").agg(F.collect_list("place").alias("places"))
+
+
+def _compare_windows(batches: Iterator[pa.RecordBatch], length: int, rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that also occur in a document with a smaller identifier; rows come in order of their code."""
+    def compare(part: pa.Table) -> pa.RecordBatch:
+        data, offsets = utf8(column(part, "bytes").cast(pa.large_binary()))
+        counts = np.diff(offsets) - length + 1
+        starts = ragged_index(offsets[:-1], counts)
+        windows = SubstringHashes(data).between(starts, starts + length)
+        row = np.repeat(np.arange(part.num_rows), counts)
+        ids, place = (column(part, c).to_numpy() for c in ("id", "place"))
+        order = np.lexsort((ids[row], windows))
+        new = np.concatenate([[True], windows[order][1:] != windows[order][:-1]])
+        owner = ids[row][order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        gone = np.zeros(len(windows), bool)
+        gone[order] = ids[row][order] > owner
+        border = np.concatenate([[True], row[1:] != row[:-1]])
+        begins = np.flatnonzero(gone & (border | ~np.concatenate([[False], gone[:-1]])))
+        ends = np.flatnonzero(gone & np.concatenate([border[1:] | ~gone[1:], [True]]))
+        text = row[begins]
+        first = (place[text] >> 31) + starts[begins] - offsets[text]
+        return pa.RecordBatch.from_arrays([pa.array(ids[text]), column(part, "check").take(pa.array(text)),
+                                           pa.array(_place(first, first + ends - begins))], ["id", "check", "place"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            whole = pa.Table.from_batches(held).combine_chunks()
+            code = column(whole, "code").to_numpy()
+            end = int(np.searchsorted(code, code[-1]))  # the last code may go on
+            if end:
+                yield compare(whole.slice(0, end).combine_chunks())
+                held = whole.slice(end).to_batches()
+    if held:
+        yield compare(pa.Table.from_batches(held).combine_chunks())
 
 
 def _position_code(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -187,7 +264,7 @@ def _position_code(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
 def _position_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [_signed(_position_code(batch.column("id").to_numpy(), batch.column("place").to_numpy()))], ["code"])
+            [_short(_position_code(batch.column("id").to_numpy(), batch.column("place").to_numpy()))], ["code"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,8 +286,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             data, offsets = utf8(texts)
             n_places = places.value_lengths().to_numpy()
             place = places.flatten().to_numpy()
-            first = (place >> 8 & 0xFFFFFFFF) + offsets[np.repeat(np.arange(len(texts)), n_places)]
-            last = first + (place & 0xFF) + length
+            first = (place >> 31) + offsets[np.repeat(np.arange(len(texts)), n_places)]
+            last = first + (place & 0x7FFFFFFF) + length
             change = np.bincount(first, minlength=len(data) + 1) - np.bincount(last, minlength=len(data) + 1)
             gone = np.cumsum(change)[:len(data)] > 0
             starts = gone & np.concatenate([[True], ~gone[:-1]]) if len(data) else gone
