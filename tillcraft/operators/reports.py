@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions import day_type, half_year, month_label, season
-from tillcraft.operators.analytics import flag_above_mean, period_change, top_k
+from tillcraft.operators.analytics import flag_above_mean, percent_of, period_change, top_k
 
 REVENUE = "decimal(28,2)"
 
@@ -207,7 +207,7 @@ def store_supplier_share(lines: DataFrame) -> DataFrame:
     store_total = F.sum("revenue").over(Window.partitionBy("store_name"))
     return pairs.withColumn(
         "share_pct",
-        F.round(F.try_divide(F.col("revenue") * F.lit(100), store_total), 2).cast("double"))
+        percent_of(F.col("revenue"), store_total))
 
 
 def top_customers_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -250,7 +250,8 @@ def product_sales_span(lines: DataFrame) -> DataFrame:
 
 
 def unsold_products(master: DataFrame, lines: DataFrame) -> DataFrame:
-    return (master.join(lines.select("product_id"), "product_id", "left_anti")
+    # Distinct first: an anti-join cannot split the lines of a product that sells very often.
+    return (master.join(lines.select("product_id").distinct(), "product_id", "left_anti")
             .select("product_id", "product_name", "supplier_id", "store_id"))
 
 
