@@ -87,7 +87,7 @@ def test_additive_merge(wh):
     assert sorted(spark_rows(both)) == sorted(spark_rows(fold_lines(lines)))
 
 
-def test_reports(spark, wh):
+def test_reports(spark, wh, tmp_path):
     lines, master = wh["lines"], wh["master"]
     d = Decimal
     assert spark_rows(r.top_products_by_day_type(lines)) == [
@@ -126,7 +126,8 @@ def test_reports(spark, wh):
         ("Kettle", "2017-07-01")]
     assert {x.product_name: x.avg_daily_sales for x in spikes} == {
         "Kettle": 30.0, "Lamp": 30.0, "Radio": 11.0}
-    assert r.store_quarterly_view(lines, "golden_quarters").count() == 6
+    lines.write.parquet(str(tmp_path / "lines"))
+    assert r.store_quarterly_view(spark, str(tmp_path / "lines"), "golden_quarters").count() == 6
     assert spark_rows(r.store_quarterly_for_year(spark, "golden_quarters", 2019)) == [
         ("South", 2019, 1, d("22.00"))]
     assert spark_rows(r.product_affinity(fold_lines(lines).withColumn("line_no", F.lit(1)))) == []

@@ -5,8 +5,8 @@ k-sets are extended by each larger frequent item of the same basket, so
 every candidate is generated once per basket that contains it, only from
 sets already known to be frequent, and counted with one distributed
 aggregation per level. The number of frequent k-sets is at most
-sum over baskets of C(|b|, k) / (min_support * N); the sets of a level are
-broadcast only when their measured count is under ``broadcast_limit``.
+sum over baskets of C(|b|, k) / (min_support * N); adaptive execution
+broadcasts the sets of a level where it has measured them to be small.
 """
 
 from __future__ import annotations
@@ -22,12 +22,7 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id").distinct()
 
 
-def _sized(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.01,
-                      broadcast_limit: int = 200_000) -> tuple[DataFrame, int]:
+def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.01) -> tuple[DataFrame, int]:
     """All product sets in at least ``min_support`` of the baskets.
 
     Returns ``(sets, n)`` with ``sets`` = ``items`` (ascending ids), ``orders``
@@ -46,8 +41,7 @@ def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.01,
                .select(F.array("product_id").alias("items"), "orders").checkpoint())
     found = [singles]
     frequent_items = singles.select(F.col("items")[0].alias("product_id"))
-    occ_items = basket_items.join(_sized(frequent_items, broadcast_limit), "product_id",
-                                  "left_semi").checkpoint()
+    occ_items = basket_items.join(frequent_items, "product_id", "left_semi").checkpoint()
     occ = occ_items.select("order_id", F.array("product_id").alias("items"))
     level = singles
     while level.limit(1).count() > 0:
@@ -57,8 +51,7 @@ def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.01,
         level = (grown.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
                  .where(F.col("orders") >= need).checkpoint())
         found.append(level)
-        occ = grown.join(_sized(level.select("items"), broadcast_limit), "items",
-                         "left_semi").checkpoint()
+        occ = grown.join(level.select("items"), "items", "left_semi").checkpoint()
     sets = found[0]
     for f in found[1:]:
         sets = sets.unionByName(f)

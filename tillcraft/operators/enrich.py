@@ -46,6 +46,14 @@ def enrich_lines(staged: DataFrame, customers: DataFrame, master: DataFrame,
             .select(*SALES_LINE_COLUMNS, *(keep or [])))
 
 
+def undatable_rejects(undatable: DataFrame) -> DataFrame:
+    """Lines without a readable sale time, in the layout of the rejects table."""
+    return undatable.select(
+        "src_file", "src_line", "order_id", F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("order_date"), "product_id",
+        "customer_id", "quantity_ordered", F.lit("missing_date").alias("reason"))
+
+
 def unmatched_lines(staged: DataFrame, undatable: DataFrame, customers: DataFrame,
                     master: DataFrame) -> DataFrame:
     """Every line that does not become a sales line, with its first reason.
@@ -63,8 +71,4 @@ def unmatched_lines(staged: DataFrame, undatable: DataFrame, customers: DataFram
                       .withColumn("reason", F.when(F.col("_has_customer").isNull(),
                                                    F.lit("missing_customer"))
                                   .otherwise(F.lit("missing_product"))))
-    dateless = undatable.select(
-        "src_file", "src_line", "order_id", F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("timestamp_ntz").alias("order_date"), "product_id",
-        "customer_id", "quantity_ordered", F.lit("missing_date").alias("reason"))
-    return staged_rejects.select(*REJECT_COLUMNS).unionByName(dateless)
+    return staged_rejects.select(*REJECT_COLUMNS).unionByName(undatable_rejects(undatable))

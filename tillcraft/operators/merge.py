@@ -41,5 +41,5 @@ def merge_additive(target: DataFrame | None, lines: DataFrame) -> DataFrame:
     updates = lines.withColumn("_rank", F.lit(1))
     if target is None:
         return _fold(updates)
-    base = target.withColumn("_rank", F.lit(0)).withColumn("line_no", F.lit(0))
+    base = target.select(*SALES_ORDER_COLUMNS).withColumn("_rank", F.lit(0)).withColumn("line_no", F.lit(0))
     return _fold(base.unionByName(updates.select(*base.columns)))

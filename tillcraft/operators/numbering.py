@@ -18,7 +18,6 @@ from tillcraft.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 _TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-_MAX_PARTITIONS = 100_000
 
 
 def range_partitions(df: DataFrame, target_bytes: int = _TARGET_PARTITION_BYTES) -> int:
@@ -26,11 +25,8 @@ def range_partitions(df: DataFrame, target_bytes: int = _TARGET_PARTITION_BYTES)
     the optimizer's size estimate, never fewer than the session's shuffle
     partitions, so each partition fits in an executor at any scale."""
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: keep the session setting
-        return base
-    return max(base, min(_MAX_PARTITIONS, -(-size // target_bytes)))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(base, -(-size // target_bytes))
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], name: str,

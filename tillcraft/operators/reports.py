@@ -122,10 +122,12 @@ def basket_pair_counts(lines: DataFrame) -> DataFrame:
 
 def yearly_revenue_rollup(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Rollup over store, supplier, product and year with a grand total."""
-    return (in_master(lines, master)
-            .withColumn("year", F.year("order_date"))
-            .rollup("store_name", "supplier_name", "product_name", "year")
-            .agg(F.sum("sale").alias("total_revenue"),
+    # Summed to the finest level first: the rollup repeats each row it reads once per level.
+    finest = (in_master(lines, master)
+              .groupBy("store_name", "supplier_name", "product_name", F.year("order_date").alias("year"))
+              .agg(F.sum("sale").alias("revenue")))
+    return (finest.rollup("store_name", "supplier_name", "product_name", "year")
+            .agg(F.sum("revenue").cast(REVENUE).alias("total_revenue"),
                  F.grouping_id().cast("int").alias("grouping_id"))
             .orderBy(*[F.col(c).asc_nulls_first() for c in
                        ["year", "store_name", "supplier_name", "product_name"]]))
@@ -161,10 +163,22 @@ def store_quarterly_sales(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sale").alias("total_quarterly_sales")))
 
 
-def store_quarterly_view(lines: DataFrame, name: str = "store_quarterly_sales") -> DataFrame:
-    """Create or replace a temporary view over the current lines; no copy is stored."""
-    store_quarterly_sales(lines).createOrReplaceTempView(name)
-    return lines.sparkSession.table(name)
+def store_quarterly_view(spark: SparkSession, lines_path: str,
+                         name: str = "store_quarterly_sales") -> DataFrame:
+    """Create or replace a temporary view of quarterly sales per store.
+
+    The view is kept as a statement over the sales lines table at
+    ``lines_path``, so every query lists that table's files anew and sees lines
+    added since. No copy of the view's rows is stored.
+    """
+    table = lines_path.replace("`", "``")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW `{name}` AS
+        SELECT store_name, year(order_date) AS year, quarter(order_date) AS quarter,
+               sum(sale) AS total_quarterly_sales
+        FROM parquet.`{table}`
+        GROUP BY store_name, year(order_date), quarter(order_date)""")
+    return spark.table(name)
 
 
 def store_quarterly_for_year(spark: SparkSession, name: str = "store_quarterly_sales",

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.operators import dimensions as dims
-from tillcraft.operators.enrich import SALES_LINE_COLUMNS
+from tillcraft.operators.cleaning import conform_columns
+from tillcraft.operators.enrich import SALES_LINE_COLUMNS, undatable_rejects
+from tillcraft.operators.merge import merge_additive
 from tillcraft.operators.staging import staging_rows
-from tillcraft.plans.warehouse import SALES_LINES_CTES, TIME_ORDER, WAREHOUSE_TABLES, warehouse
+from tillcraft.plans.warehouse import (
+    SALES_LINES_CTES, TIME_ORDER, WAREHOUSE_TABLES, Warehouse, warehouse)
+from tillcraft.schemas import CUSTOMER_FEED_SCHEMA, PRODUCT_FEED_SCHEMA, TXN_FEED_SCHEMA
 from tillcraft.session import scratch_path
 from tillcraft.sources.csv_files import csv_scan, csv_sink
 from tillcraft.sources.feeds import FEED_COLUMNS, route_feeds
@@ -63,12 +67,12 @@ def product_master(spark: SparkSession, folder: str) -> DataFrame:
 def stage_transactions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Staged transactions; writes ``transactions``, ``time_dim`` and the
     undatable lines to ``rejects`` in the same load, under ``target``."""
-    wh = warehouse(spark, folder)
-    root = _target(spark, target, "staging")
+    return _stage(warehouse(spark, folder), _target(spark, target, "staging"))
+
+
+def _stage(wh: Warehouse, root: str) -> DataFrame:
     publish(wh.time_dim, f"{root}/time_dim")
-    publish(wh.undatable.select("src_file", "src_line", "order_id", "product_id", "customer_id",
-                                "quantity_ordered", F.lit("missing_date").alias("reason")),
-            f"{root}/rejects")
+    publish(undatable_rejects(wh.undatable), f"{root}/rejects")
     return publish(wh.transactions, f"{root}/transactions")
 
 
@@ -77,9 +81,14 @@ def build_time_dim(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def earliest_transactions(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
-    """The n oldest staged lines: the first chunk of the enrichment loop."""
-    return (warehouse(spark, folder).transactions
-            .orderBy(*TIME_ORDER).limit(n))
+    """The n oldest staged lines: the first chunk of the enrichment loop.
+
+    Time keys follow the same order, so these lines have the keys 1 to n and
+    only they are numbered; each task keeps its own n oldest lines.
+    """
+    oldest = warehouse(spark, folder).staged.orderBy(*TIME_ORDER).limit(n)
+    position = F.row_number().over(Window.orderBy(*TIME_ORDER)).cast("bigint")
+    return staging_rows(oldest.withColumn("time_id", position))
 
 
 def enrich_sales_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -91,8 +100,17 @@ def reject_unmatched_transactions(spark: SparkSession, folder: str,
     return publish(warehouse(spark, folder).rejects, _target(spark, target, "rejects"))
 
 
-def merge_sales_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    return publish(warehouse(spark, folder).sales_orders, _target(spark, target, "sales_orders"))
+def merge_sales_orders(spark: SparkSession, folder: str, target: str | None = None,
+                       existing: str | None = None) -> DataFrame:
+    """Order totals of the feed's sales lines, added to those at ``existing``.
+
+    New orders are inserted; known ones add quantity and sale and keep their
+    other values. The merged table is written to a new place and the earlier
+    one stays as it was.
+    """
+    totals = spark.read.parquet(existing) if existing else None
+    return publish(merge_additive(totals, warehouse(spark, folder).sales_lines),
+                   _target(spark, target, "sales_orders"))
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str,
@@ -176,13 +194,29 @@ def export_clean_products_csv(spark: SparkSession, folder: str, target: str | No
         "product_id", "product_name", "product_price", "supplier_id", "store_id")
 
 
-def route_feeds_by_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Recognise each landed feed by its columns and report rows per feed.
+def load_landed(spark: SparkSession, landed: dict[str, DataFrame], root: str) -> DataFrame:
+    """Recognise each landed frame by its columns, load it below ``root`` and
+    report its rows.
 
-    An unknown layout raises before any feed is handed on.
+    Frames with the same layout are loaded together. An unknown layout raises
+    before anything is loaded.
     """
-    wh = warehouse(spark, folder)
-    routed = route_feeds({name: wh.feed(name) for name in FEED_COLUMNS})
+    routed = route_feeds(landed)
+    layouts = {"products": ("product_feed", PRODUCT_FEED_SCHEMA),
+               "customers": ("customer_feed", CUSTOMER_FEED_SCHEMA),
+               "transactions": ("txn_feed", TXN_FEED_SCHEMA)}
+    feeds: dict[str, DataFrame] = {}
+    for target, frame in routed.values():
+        feed, layout = layouts[target]
+        frame = conform_columns(frame, dict(column.split() for column in layout.split(", ")))
+        feeds[feed] = feeds[feed].unionByName(frame) if feed in feeds else frame
+    wh = Warehouse(spark, root, feeds)
+    if "product_feed" in feeds:
+        publish(wh.products, f"{root}/products")
+    if "customer_feed" in feeds:
+        publish(wh.customers, f"{root}/customers")
+    if "txn_feed" in feeds:
+        _stage(wh, root)
     parts = [frame.agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(source).alias("source"), F.lit(target).alias("target"), "rows")
              for source, (target, frame) in routed.items()]
@@ -192,6 +226,13 @@ def route_feeds_by_columns(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def route_feeds_by_columns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Send each feed in ``folder`` to its load and report rows per feed."""
+    wh = warehouse(spark, folder)
+    return load_landed(spark, {name: wh.feed(name) for name in FEED_COLUMNS},
+                       _target(spark, target, "landed"))
+
+
 def export_sales_to_database(spark: SparkSession, folder: str, url: str, table: str,
                              properties: dict[str, str] | None = None,
                              batch_size: int = 1000) -> DataFrame:

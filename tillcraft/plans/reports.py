@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.operators import reports as r
 from tillcraft.plans.warehouse import SALES_LINES_CTES, warehouse
+from tillcraft.session import scratch_path
+from tillcraft.sources.tables import publish
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,15 +56,21 @@ def daily_sales_spikes(spark: SparkSession, folder: str, factor: float = 2) -> D
     return r.daily_sales_spikes(_lines(spark, folder), factor)
 
 
-def store_quarterly_view(spark: SparkSession, folder: str,
-                         name: str = "store_quarterly_sales") -> DataFrame:
-    return r.store_quarterly_view(_lines(spark, folder), name)
+def store_quarterly_view(spark: SparkSession, folder: str, name: str = "store_quarterly_sales",
+                         lines_path: str | None = None) -> DataFrame:
+    """Define the quarterly view over the sales lines table at ``lines_path``;
+    without one, the table is first built from the feeds."""
+    if lines_path is None:
+        lines_path = scratch_path(spark, "sales_lines")
+        publish(_lines(spark, folder), lines_path)
+    return r.store_quarterly_view(spark, lines_path, name)
 
 
 def store_quarterly_for_year(spark: SparkSession, folder: str, year: int = 2019,
-                             name: str = "store_quarterly_sales") -> DataFrame:
-    """Defines the quarterly view over the folder's sales, then reads one year."""
-    r.store_quarterly_view(_lines(spark, folder), name)
+                             name: str = "store_quarterly_sales",
+                             lines_path: str | None = None) -> DataFrame:
+    """One year of quarterly store sales, read from the named view."""
+    store_quarterly_view(spark, folder, name, lines_path)
     return r.store_quarterly_for_year(spark, name, year)
 
 

@@ -29,10 +29,11 @@ TIME_ORDER = ["order_date", "order_id", "line_no"]
 class Warehouse:
     """All warehouse tables derived from the feeds in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, feeds: dict[str, DataFrame] | None = None):
+        """``feeds`` gives feeds by name that are not read from ``folder``."""
         self.spark = spark
         self.folder = folder
-        self._feeds: dict[str, DataFrame] = {}
+        self._feeds: dict[str, DataFrame] = dict(feeds or {})
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._feeds:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -18,3 +19,14 @@ def publish(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no rows were written yet.
+    A table that exists but cannot be read still raises."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
