@@ -74,6 +74,18 @@ def test_a_large_group_is_dealt_over_tasks_without_losing_links(spark, monkeypat
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_families_dealt_over_tasks_keep_their_only_link(spark, monkeypatch):
+    # Two families of near copies in each group, linked by one document of each alone.
+    texts = []
+    for group in range(16):
+        window = lambda at: [f"g{group}w{i}" for i in range(at, at + 61)]
+        family = [[f"first{k}", *window(0)[1:]] for k in range(20)] + [[*window(15)[:-1], f"last{k}"] for k in range(20)]
+        texts += [(1000 * group + k, " ".join(words)) for k, words in enumerate([*family, window(5), window(10)])]
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 1300)
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k // 1000 * 1000 for k, _ in texts}
+
+
 def test_repeated_passages(docs, empty):
     first = {}
     whole = [(i, (t or "").encode()) for i, t in TEXTS]

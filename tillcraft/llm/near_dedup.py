@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.llm.blocks import blocks, column, segment_sums, utf8
@@ -184,6 +184,49 @@ def _confirm(grouped: DataFrame, words: int, percent: int) -> DataFrame:
             .mapInArrow(confirm, "id bigint, component bigint"))
 
 
+def _numbers(count: str) -> Column:
+    """One row for each number from 0 up to ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _link_tasks(texts: DataFrame, large: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, component`` of groups that were dealt over tasks, with the links between tasks.
+
+    First one member of each task's largest component meets every task, which
+    connects a large family of near copies. Two documents that are still apart and
+    share a band are then compared: one of them at least lies outside its group's
+    largest component, and each block of those meets each block of all.
+    """
+    main = (large.groupBy("grp", "part", "component").agg(F.count("*").alias("n"))
+            .groupBy("grp", "part").agg(F.max_by("component", "n").alias("id")))
+    heads = main.join(large.select("id", "parts"), "id").select("id", "grp", _numbers("parts").alias("part"))
+    again = large.select("id", "grp", "part").union(heads).distinct()
+    links = large.select("id", "component").union(_confirm(texts.join(again, "id"), words, percent)).checkpoint()
+    found = connected_components(links, "id", "component").select(F.col("node").alias("id"), "component")
+    sized = classes.select(F.col("first_id").alias("id"), "n_shingles", "bands")
+    members = large.select("id", "grp").join(found, "id").join(sized, "id").checkpoint()
+    banded = members.select("id", "component", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    largest = (members.groupBy("grp", "component").agg(F.count("*").alias("n"))
+               .groupBy("grp").agg(F.max_by("component", "n").alias("largest")))
+    apart = (members.drop("bands").join(banded.join(shared, "band", "left_semi").select("id").distinct(), "id", "left_semi")
+             .join(largest, "grp").withColumn("outside", F.col("component") != F.col("largest")).checkpoint())
+    found = members.select("id", "component")
+    if apart.isEmpty():
+        return found
+    blocks_of = lambda size: F.greatest(F.lit(1), F.ceil(F.sum(size) / GROUP_SHINGLES)).cast("int")
+    counts = apart.groupBy("grp").agg(blocks_of(F.col("n_shingles")).alias("parts"),
+                                      blocks_of(F.when(F.col("outside"), F.col("n_shingles"))).alias("rows"))
+    placed = (apart.join(counts, "grp")
+              .withColumns({"part": F.pmod(F.xxhash64("id"), "parts").cast("int"),
+                            "row": F.pmod(F.xxhash64("id", F.lit(1)), "rows").cast("int")}))
+    meeting = (placed.select("id", "grp", "part", "parts", _numbers("rows").alias("row"))
+               .union(placed.filter("outside").select("id", "grp", _numbers("parts").alias("part"), "parts", "row"))
+               .select("id", "grp", F.expr("row * parts + part").alias("part")).distinct())
+    links = found.union(_confirm(texts.join(meeting, "id"), words, percent)).checkpoint()
+    return connected_components(links, "id", "component").select(F.col("node").alias("id"), "component")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every row.
@@ -197,9 +240,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Documents with equal sets are merged before anything else. Those that share a
     band of registers form candidate groups, and only their texts are read again,
     to confirm links on full sets. A group with more than ``GROUP_SHINGLES``
-    shingles is dealt over several tasks; the parts of it that did not fall into its
-    largest component then meet every task's share once more, so that no link
-    between two tasks is lost.
+    shingles is dealt over several tasks, and those documents of it that may still
+    have a link to another task meet once more, in blocks of the same size.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -221,16 +263,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     found = _confirm(texts.join(dealt, "id"), words, percent).distinct().checkpoint()
     large = dealt.filter("parts > 1").join(found, "id").checkpoint()
     if not large.isEmpty():
-        sizes = large.groupBy("grp", "part", "component").agg(F.count("*").alias("n"))
-        main = sizes.groupBy("grp", "part").agg(F.max_by("component", "n").alias("main"))
-        placed = large.join(main, ["grp", "part"])
-        rest = (placed.filter("component != main")
-                .select("id", "grp", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-        # One member of each task's main component joins every task, to connect these.
-        heads = (placed.filter("id = main").select("id", "grp", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-        again = placed.select("id", "grp", "part").union(rest).union(heads).distinct()
-        more = _confirm(texts.join(again, "id"), words, percent)
-        found = connected_components(found.union(more), "id", "component").select(F.col("node").alias("id"), "component")
+        linked = _link_tasks(texts, large, classes, words, percent)
+        found = found.join(large.select("id"), "id", "left_anti").union(linked)
     named = (classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select(*digest, "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
     return (signed.join(named, [*digest, "n_shingles"], "left")
