@@ -55,8 +55,10 @@ def daily_forecast(lines: DataFrame, horizon_days: int = 28, level_days: int = 2
     whole history from its first sale. A seasonal-naive method: it keeps the
     weekly pattern, adapts to the recent level and needs no per-product loop.
     """
+    checkpoint_root(lines.sparkSession)
+    # One row per product and day is read three times below; the lines only once.
     daily = lines.groupBy("product_id", F.to_date("order_date").alias("d")).agg(
-        F.sum("sale").cast("double").alias("y"))
+        F.sum("sale").cast("double").alias("y")).checkpoint()
     last_day = daily.agg(F.max("d")).first()[0]
     if last_day is None:
         return lines.sparkSession.createDataFrame(
