@@ -103,6 +103,15 @@ def test_repeated_passages(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_of_many_documents_does_not_gather_in_one_task(spark):
+    texts = [(i, f"{i * 7919 % 1000:03d} own words {i} {PASSAGE} {i} other words {i * 6101 % 1000:03d}") for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    cut = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()}
+    assert cut[0] == texts[0][1] and not any(PASSAGE[1:-1] in cut[i] for i in range(1, 300))
+    runs = repeats.repeated_runs(docs.selectExpr("doc_id id", "text", "hash(text) & 8388607 check"), 50)
+    assert "hashpartitioning(code" not in runs._jdf.queryExecution().toString()
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = [(1, "QUICK brown fox jumps over the lazy dog near the old river"), (2, "one"), (3, None), (4, "..."), (5, "absent words")]
     bench = spark.createDataFrame(items, "item_id long, text string")

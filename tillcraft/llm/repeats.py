@@ -199,64 +199,39 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     # The scan looks positions up by a hash that is computed in one place for both.
     half_open = _filter_of(open_.join(shared, ["side", "pair"]).select("id", "place").mapInArrow(_position_codes, "code bigint"))
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def edge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for block, found, ranks, keep in remaining(batches):
             ids, check, place = identity(block, found, found.first[keep], found.last[keep], found.text[keep])
             marked = _marked(half_open.value, _position_code(ids, place)) & _marked(seen_twice.value, ranks[keep])
-            keep, ids, check, place = keep[marked], ids[marked], check[marked], place[marked]
-            begin, sizes = found.first[keep], found.last[keep] - found.first[keep] + length
-            data, _ = utf8(column(block, "text"))
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            around = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(keep), [
-                None, pa.py_buffer(ends), pa.py_buffer(data[ragged_index(begin, sizes)])])
-            yield pa.RecordBatch.from_arrays(
-                [_signed(ranks[keep]), pa.array(ids), pa.array(check), pa.array(place), around.cast(pa.binary())],
-                ["code", "id", "check", "place", "bytes"])
-
-    # Last length: whole windows of the few positions at the edges of a repeat. Equal windows have
-    # the same rank, so they meet in one partition and never leave it.
-    single = (docs.mapInArrow(edges, f"code bigint, {_PLACED}, bytes binary")
-              .repartition("code").sortWithinPartitions("code")
-              .mapInArrow(lambda batches: _compare_windows(batches, length), _PLACED))
+            keep, ids, check = keep[marked], ids[marked], check[marked]
+            sizes = found.last[keep] - found.first[keep] + 1
+            starts, row = ragged_index(found.first[keep], sizes), np.repeat(np.arange(len(keep)), sizes)
+            at = starts - found.offsets[found.text[keep]][row]
+            yield [found.hashes.between(starts, starts + length), ids[row], check[row], _place(at, at)]
+
+    # Last length: single windows of the few positions at the edges of a repeat. However many documents
+    # share a rank or a window, tasks send on no more than its smallest and largest document.
+    def in_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, ids, _, _ in edge_windows(batches):
+            yield pa.RecordBatch.from_arrays([_signed(window), pa.array(ids)], ["window", "id"])
+
+    path = scratch_path(spark, "shared-windows")
+    (docs.mapInArrow(in_documents, "window bigint, id bigint").groupBy("window")
+     .agg(F.min("id").alias("owner"), F.max("id").alias("last")).filter("owner < last").drop("last").write.parquet(path))
+    owners = spark.read.parquet(path)
+    in_several = _filter_of(owners.select(F.shiftrightunsigned("window", 64 - CODE_BITS).alias("code")))
+
+    def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, *own in edge_windows(batches):
+            keep = _marked(in_several.value, window)
+            yield pa.RecordBatch.from_arrays([_signed(window[keep]), *(pa.array(x[keep]) for x in own)],
+                                             ["window", "id", "check", "place"])
+
+    single = (docs.mapInArrow(shared_windows, f"window bigint, {_PLACED}").join(owners, "window")
+              .filter("id > owner").select("id", "check", "place"))
     return settled.union(single).groupBy("id", "check").agg(F.collect_list("place").alias("places"))
 
 
-def _compare_windows(batches: Iterator[pa.RecordBatch], length: int, rows: int = 100_000) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that also occur in a document with a smaller identifier; rows come in order of their code."""
-    def compare(part: pa.Table) -> pa.RecordBatch:
-        data, offsets = utf8(column(part, "bytes").cast(pa.large_binary()))
-        counts = np.diff(offsets) - length + 1
-        starts = ragged_index(offsets[:-1], counts)
-        windows = SubstringHashes(data).between(starts, starts + length)
-        row = np.repeat(np.arange(part.num_rows), counts)
-        ids, place = (column(part, c).to_numpy() for c in ("id", "place"))
-        order = np.lexsort((ids[row], windows))
-        new = np.concatenate([[True], windows[order][1:] != windows[order][:-1]])
-        owner = ids[row][order][np.flatnonzero(new)][np.cumsum(new) - 1]
-        gone = np.zeros(len(windows), bool)
-        gone[order] = ids[row][order] > owner
-        border = np.concatenate([[True], row[1:] != row[:-1]])
-        begins = np.flatnonzero(gone & (border | ~np.concatenate([[False], gone[:-1]])))
-        ends = np.flatnonzero(gone & np.concatenate([border[1:] | ~gone[1:], [True]]))
-        text = row[begins]
-        first = (place[text] >> 31) + starts[begins] - offsets[text]
-        return pa.RecordBatch.from_arrays([pa.array(ids[text]), column(part, "check").take(pa.array(text)),
-                                           pa.array(_place(first, first + ends - begins))], ["id", "check", "place"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
-            whole = pa.Table.from_batches(held).combine_chunks()
-            code = column(whole, "code").to_numpy()
-            end = int(np.searchsorted(code, code[-1]))  # the last code may go on
-            if end:
-                yield compare(whole.slice(0, end).combine_chunks())
-                held = whole.slice(end).to_batches()
-    if held:
-        yield compare(pa.Table.from_batches(held).combine_chunks())
-
-
 def _position_code(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
     return mixed(mixed(ids.astype(np.uint64)) ^ place.astype(np.uint64), 5)
 
