@@ -159,6 +159,19 @@ def test_token_files_and_counts(docs, empty):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_special_strings_are_matched_as_written(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    # Made up for the test: special strings in upper and lower case, alone and inside words.
+    texts = ["<|ENDOFTEXT|>", "A <|endoftext|> B", "x<|EndOfText|>Y Z", "<|StartOfText|>\tAnd <| More", "<", "|> Plain"]
+    files = token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, end_id=1)
+    read = token_files.map_token_files(files, lambda ids, start: {"ids": ids.tolist()}, "doc_id bigint, ids array<bigint>")
+    assert {r.doc_id: r.ids for r in read.collect()} == {
+        i: [*plain.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_boilerplate_lines(spark):
     texts = [(i, f"own line {i}\nAll rights reserved\nlast", f"s{i % 6}") for i in range(12)] + [(20, None, "s1"), (21, "", None)]
     found = boilerplate.remove_boilerplate(spark.createDataFrame(texts, "doc_id long, text string, source string"), min_sites=6)

@@ -46,7 +46,8 @@ class PieceEncoder:
 
     ``encode`` takes an array of strings and returns all their ids in a row and
     the number of ids of each. ``fold`` lower-cases A-Z and makes white space
-    plain before cutting, for vocabularies that ignore both.
+    plain, for vocabularies that ignore both. Pieces with ``<|`` stay as they are:
+    they may hold special strings, which are matched before a text is normalised.
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], fold: bool = False,
@@ -71,11 +72,16 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, offsets = utf8(texts)
-        if self._fold:
-            data = _LOWER[data]
         bounds = np.concatenate([offsets, cut_points(data)]) if len(data) > 3 else offsets.copy()
         bounds.sort(kind="stable")  # two sorted runs, merged
         bounds = bounds[np.concatenate([[True], bounds[1:] != bounds[:-1]])]
+        if self._fold:
+            special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+            piece = np.unique(np.searchsorted(bounds, special, side="right") - 1)
+            as_given = ragged_index(bounds[piece], bounds[piece + 1] - bounds[piece])
+            folded = _LOWER[data]
+            folded[as_given] = data[as_given]
+            data = folded
         return strings(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
