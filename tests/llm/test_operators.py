@@ -192,6 +192,14 @@ def test_learned_models_on_held_out_data(spark):
     assert held.filter("score >= 0.7 and toxic = 1").count() >= 0.5 * held.filter("toxic = 1").count()
 
 
+def test_a_language_of_many_copies_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 10)
+    texts = [("the same text again", "en")] * 20_000 + [(f"the other text of number {i}", "en") for i in range(40)]
+    texts += [(f"und der andere Satz {i}", "de") for i in range(40)] + [("12 34", "none")]
+    model = language.fit_language(spark.createDataFrame(texts, "text string, lang string"))
+    assert model.languages == ["de", "en"]
+
+
 def test_models_without_usable_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).filter("score = 0.5").count() == len(TEXTS)

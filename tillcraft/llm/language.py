@@ -123,12 +123,14 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     language with little text pays less for its shorter matches. Rows without text,
     letters or language are left out.
     """
-    labelled = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = {row.lang: row.n for row in labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n")).collect()}
-    if not rows:
-        raise ValueError("no document has both a text and a language")
-    # Twice the wanted share of the hash range, as copies fall together.
-    share = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, 2 * SAMPLE_DOCS / n))))
+    labelled = docs.filter(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
+    # Copies have one hash and are drawn together, so only distinct texts count.
+    texts = {row.lang: row.n for row in labelled.groupBy(F.col(lang_col).alias("lang"))
+             .agg(F.approx_count_distinct(F.xxhash64(text_col)).alias("n")).collect()}
+    if not texts:
+        raise ValueError("no labelled document has a letter")
+    # Twice the wanted share of the hash range, so that chance does not leave too few.
+    share = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, 2 * SAMPLE_DOCS / n))))
     sample = (labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"),
                               F.substring(text_col, 1, SAMPLE_DOC_CHARS).alias("piece"))
               .filter((F.shiftrightunsigned("hash", 11) / float(1 << 53)) < share[F.col("lang")])
