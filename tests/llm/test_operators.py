@@ -192,6 +192,17 @@ def test_learned_models_on_held_out_data(spark):
     assert held.filter("score >= 0.7 and toxic = 1").count() >= 0.5 * held.filter("toxic = 1").count()
 
 
+def test_a_toxic_phrase_of_ordinary_words_is_found(spark):
+    # Made up for the test: both classes have the same words, and only their order tells them apart.
+    words = [f"w{i}" for i in range(40)]
+    text = lambda i, phrase: " ".join([*(words[i * k % 40] for k in range(1, 9)), phrase, *(words[i * k % 37] for k in range(1, 9))])
+    texts = [(i, text(i, "get lost" if i % 4 == 0 else "lost get")) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).filter("doc_id >= 300").collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in found)
+
+
 def test_a_language_of_many_copies_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_DOCS", 10)
     texts = [("the same text again", "en")] * 20_000 + [(f"the other text of number {i}", "en") for i in range(40)]

@@ -1,10 +1,14 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-As in Kneser-Ney smoothing, a word counts by the number of different words it
-follows, so a text that was copied a thousand times counts once. The toxic and
-the ordinary model discount these counts by their sampling error and share the
-backoff counts of both classes. A document's score compares its log-likelihoods
-under both, normalised by its number of distinct words.
+Each word is judged given the word before it. The toxic and the ordinary class
+discount their counts of the pair and back off to the number of different words
+that each class has seen before the word, and these to the counts of both classes
+together. A document's score is the mean likelihood ratio of its words: the mean
+of logarithms would drown a few telling words in many ordinary ones.
+
+A ratio is the word's own part plus a correction for pairs seen in training, so
+the model is one distributed table of weights, joined to the words and pairs of
+the documents.
 """
 
 from __future__ import annotations
@@ -19,56 +23,97 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.llm.blocks import blocks, column
+from tillcraft.llm.hashing import mixed
+from tillcraft.llm.repeats import CODE_BITS, _filter_of, _marked
 from tillcraft.llm.words import Words
-
-#: Words are told apart by so many bits, which bounds a model at 16 MB whatever the corpus.
-WORD_BITS = 22
-CONTEXT_BITS = 16
-#: Weight of the shared backoff counts.
-BACKOFF = 0.01
-#: Log-likelihood ratios below this (nats) are left to the shared model: language and topic alone reach them.
-LEAST_EVIDENCE = 2.5
+from tillcraft.session import scratch_path
+
+#: Taken off each count, as the first sightings say least.
+DISCOUNT = 0.75
+#: Weight of the shared continuation counts, and what every word has besides them.
+SHARED, UNSEEN = 0.01, 0.1
+#: Sightings that the back-off counts for where a pair was seen.
+BACKOFF = 0.5
 #: Labels of up to this many bytes are sent to the documents; more are joined by shuffling both.
 BROADCAST_BYTES = 32 << 20
+_MODELS = ("whole", "half0", "half1")
 
 
 def _word_numbers(words: Words) -> np.ndarray:
     coded = words.values.dictionary_encode()
     numbers = np.fromiter((zlib.crc32(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()),
-                          np.int64, len(coded.dictionary)) & ((1 << WORD_BITS) - 1)
+                          np.uint64, len(coded.dictionary)) & np.uint64((1 << 22) - 1)
     return numbers[coded.indices.to_numpy(zero_copy_only=False)]
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys.sort()
-    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before, 1) ^ word, 2)
 
 
-def _scores(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood ratio over each text's distinct words."""
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word, the one before it (0 at the start of a text), and where each text's words begin and end."""
     words = Words(texts)
-    document = np.repeat(np.arange(len(texts)), np.diff(words.of_text))
-    keys = _distinct(document << WORD_BITS | _word_numbers(words))
-    document, found = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-    sums = np.bincount(document, weights=table[found], minlength=len(texts))
-    return sums / np.maximum(np.bincount(document, minlength=len(texts)), 1)
+    numbers = _word_numbers(words)
+    before = np.concatenate([np.zeros(1, np.uint64), numbers[:-1]])[:len(numbers)]
+    starts = words.of_text[:-1]
+    before[starts[starts < len(before)]] = 0
+    return numbers, before, words.of_text
+
+
+def _signed(numbers: np.ndarray) -> pa.Array:
+    return pa.array(numbers.view(np.int64))
+
+
+def _scores(rows: DataFrame, table: DataFrame, weight: Column) -> DataFrame:
+    """``hash, score`` of each distinct text in ``rows`` (``text, hash``): the logarithm of its words' mean ratio."""
+    known = _filter_of(table.select(F.shiftrightunsigned("key", 64 - CODE_BITS).alias("code")))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 2 << 20):
+            numbers, before, of_text = _pairs(column(block, "text"))
+            sizes = np.diff(of_text)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            keys, text = np.concatenate([mixed(numbers, 3), _pair_keys(before, numbers)]), np.concatenate([text, text])
+            seen = _marked(known.value, keys)
+            keys, text = keys[seen], text[seen]
+            order = np.lexsort((keys, text))
+            keys, text = keys[order], text[order]
+            new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])[:len(keys)])
+            share = np.diff(np.append(new, len(keys))) / sizes[text[new]]
+            yield pa.RecordBatch.from_arrays(
+                [column(block, "hash").take(pa.array(text[new])), _signed(keys[new]), pa.array(share.astype(np.float32))],
+                ["hash", "key", "share"])
+
+    sums = (rows.mapInArrow(parts, "hash bigint, key bigint, share float").join(table, "key")
+            .groupBy("hash").agg(F.sum(F.col("share") * weight).alias("sum")))
+    # Copies have one hash: their sums are added up, and divided by their number.
+    copies = rows.groupBy("hash").agg(F.count("*").alias("copies"))
+    mean = F.coalesce(F.col("sum") / F.col("copies"), F.lit(0.0))
+    return copies.join(sums, "hash", "left").select("hash", F.round(F.log(F.greatest(1 + mean, F.lit(1e-6))), 6).alias("score"))
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each word number, and the line that turns a score into a probability."""
+    """Weights of words and pairs, and the line that turns a score into a probability."""
 
-    table: np.ndarray
+    table: DataFrame | None
     slope: float
     intercept: float
 
-    def probability(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * _scores(texts, self.table) + self.intercept, -30, 30)))
+    def probabilities(self, docs: DataFrame, text_col: str) -> DataFrame:
+        """``docs`` with the columns ``_hash`` and ``_toxic``, the probability that the text is toxic."""
+        line = lambda score: 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
+        docs = docs.withColumn("_hash", F.xxhash64(F.coalesce(text_col, F.lit(""))))
+        if self.table is None:
+            return docs.withColumn("_toxic", line(F.lit(0.0)))
+        rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col("_hash").alias("hash"))
+        scores = _scores(rows, self.table, F.col("whole"))
+        return docs.join(scores.select(F.col("hash").alias("_hash"), line(F.col("score")).alias("_toxic")), "_hash")
 
 
 def _logistic(score: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method, with a light penalty so that separable classes converge."""
-    scale = 0.01
+    scale = 0.5
     x = np.stack([score / scale, np.ones(len(score))], axis=1)
     at = np.array([0.0, 0.0])
     for _ in range(50):
@@ -82,17 +127,55 @@ def _logistic(score: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[f
     return float(max(at[0], 0.0) / scale), float(at[1])
 
 
+def _weights(pairs: DataFrame) -> DataFrame:
+    """``key, whole, half0, half1``: what each word and each pair adds to a likelihood ratio, in three models.
+
+    ``pairs`` has the counts ``t0, t1`` of toxic and ``o0, o1`` of ordinary text in each
+    half. Ordinary counts are brought to the amount of toxic text.
+    """
+    count = {m: [F.col(f"{c}{m[-1]}") if m != "whole" else F.col(f"{c}0") + F.col(f"{c}1") for c in "to"] for m in _MODELS}
+    total = pairs.agg(*(F.sum(c).alias(f"{m}{k}") for m in _MODELS for k, c in enumerate(count[m]))).first()
+    times = {m: max(1.0, (total[f"{m}1"] or 0) / max(total[f"{m}0"] or 0, 1)) for m in _MODELS}
+    left = lambda x: F.greatest(x - DISCOUNT, F.lit(0.0))
+
+    def word_ratio(m: str) -> Column:
+        (t, o), g = count[m], times[m]
+        toxic, ordinary = F.count_if(t > 0), F.sum(1 - F.pow(F.lit(1 - 1 / g), o))
+        shared = UNSEEN + SHARED * (toxic + g * ordinary) / (1 + g)
+        return (left(toxic) + shared) / (left(ordinary * g) / g + shared)
+
+    words = pairs.groupBy("word").agg(*(word_ratio(m).alias(f"r_{m}") for m in _MODELS))
+    contexts = pairs.groupBy("before").agg(*(
+        ((F.sum(count[m][1]) / times[m] + 0.01) / (F.sum(count[m][0]) + 0.01)).alias(f"c_{m}") for m in _MODELS))
+
+    def correction(m: str) -> Column:
+        # Both classes count as if they had seen the word before equally often.
+        (t, o), g, own, context = count[m], times[m], F.col(f"r_{m}"), F.col(f"c_{m}")
+        toxic, ordinary = left(t) * F.least(context, F.lit(1.0)), left(o) / g * F.least(1 / context, F.lit(1.0))
+        return (toxic + BACKOFF * F.sqrt(own)) / (ordinary + BACKOFF / F.sqrt(own)) - own
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch.column(c).fill_null(0).to_numpy().view(np.uint64) for c in ("before", "word"))
+            alone = batch.column("before").is_null().to_numpy(zero_copy_only=False)
+            keys = np.where(alone, mixed(word, 3), _pair_keys(before, word))
+            yield pa.RecordBatch.from_arrays([_signed(keys), *batch.columns[2:]], ["key", *_MODELS])
+
+    of_pairs = (pairs.join(contexts, "before").join(words, "word")
+                .select("before", "word", *(correction(m).cast("float").alias(m) for m in _MODELS)))
+    of_words = words.select(F.lit(None).cast("bigint").alias("before"), "word",
+                            *((F.col(f"r_{m}") - 1).cast("float").alias(m) for m in _MODELS))
+    return of_pairs.union(of_words).mapInArrow(keyed, "key bigint, whole float, half0 float, half1 float")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel:
     """Learn from every labelled document.
 
     Null labels, texts and identifiers are left out; an identifier with several
-    labels counts as toxic if one of them says so. Word counts are gathered in one
-    aggregation over all labelled text. Ordinary documents are dealt into groups
-    as large as the toxic class, so that both classes count contexts in equal
-    amounts of text. The probability line is fitted on scores of one half of the
-    texts under a model of the other half. With one class only, every score is that
-    class's share.
+    labels counts as toxic if one of them says so. The probability line is fitted on
+    scores of one half of the texts under a model of the other half. With one class
+    only, every score is that class's share.
     """
     spark = docs.sparkSession
     labels = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
@@ -101,83 +184,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     n_toxic, n_ordinary = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_ordinary:
         share = (n_toxic + 0.5) / (n_toxic + n_ordinary + 1)
-        return ToxicityModel(np.zeros(1 << WORD_BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(None, 0.0, float(np.log(share / (1 - share))))
     if 24 * (n_toxic + n_ordinary) <= BROADCAST_BYTES:
         labels = F.broadcast(labels)
     labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                 .filter(F.col("text").isNotNull()).join(labels, "id")
                 .select("text", "toxic", F.xxhash64("text").alias("hash")))
-    groups = max(1, min(1 << 10, round(n_ordinary / n_toxic)))
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words = Words(column(block, "text"))
-            numbers = _word_numbers(words)
-            before = np.concatenate([[0], numbers[:-1]]) & ((1 << CONTEXT_BITS) - 1)
-            starts = words.of_text[:-1]
-            before[starts[starts < len(before)]] = 0
+            numbers, before, of_text = _pairs(column(block, "text"))
             hashes, toxic = (column(block, c).to_numpy() for c in ("hash", "toxic"))
-            # 0 is the toxic class, the others are groups of ordinary documents; copies share one.
-            group = np.where(toxic > 0, 0, 1 + (hashes >> 1) % groups) << 1 | (hashes & 1)
-            group = np.repeat(group, np.diff(words.of_text))
-            keys = _distinct((numbers << CONTEXT_BITS | before) << 12 | group)
-            yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
-
-    group = F.expr("key & 4095")
-    count = lambda toxic, half: F.count_if((F.shiftright(group, 1) == 0 if toxic else F.shiftright(group, 1) > 0)
-                                           & (F.expr("key & 1") == half)) / F.lit(1.0 if toxic else float(groups))
-    counts = (labelled.mapInArrow(contexts, "key bigint").distinct()
-              .groupBy(F.shiftright("key", 12 + CONTEXT_BITS).cast("int").alias("word"))
-              .agg(*(count(toxic, half).alias(f"{name}{half}") for toxic, name in ((True, "t"), (False, "o")) for half in (0, 1))))
-
-    def ratio(toxic: Column, ordinary: Column) -> Column:
-        shared = (toxic + ordinary * groups) / (1 + groups) * BACKOFF + 0.5
-        kept = [F.greatest(c - 2 * F.sqrt(c), F.lit(0.0)) + shared for c in (toxic, ordinary)]
-        found = F.log(kept[0] / kept[1])
-        return F.when(F.abs(found) >= LEAST_EVIDENCE, found).otherwise(0.0).cast("float")
-
-    t, o = [F.col("t0"), F.col("t1")], [F.col("o0"), F.col("o1")]
-    telling = (counts.select("word", ratio(t[0] + t[1], o[0] + o[1]).alias("whole"), ratio(t[0], o[0]).alias("half0"),
-                             ratio(t[1], o[1]).alias("half1"))
-               .filter("whole != 0 or half0 != 0 or half1 != 0").toPandas())
-    whole, *halves = (np.zeros(1 << WORD_BITS, np.float32) for _ in range(3))
-    for table, name in zip((whole, *halves), ("whole", "half0", "half1")):
-        table[telling["word"].to_numpy()] = telling[name].to_numpy()
-    shared = spark.sparkContext.broadcast(halves)
-
-    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            other = column(block, "hash").to_numpy() & 1 == 0
-            texts = column(block, "text")
-            score = np.where(other, _scores(texts, shared.value[1]), _scores(texts, shared.value[0]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.round(score * 1000).astype(np.int64)), column(block, "toxic")], ["score", "toxic"])
-
-    seen = (labelled.mapInArrow(held_out, "score bigint, toxic int").groupBy("score", "toxic")
-            .agg(F.count("*").alias("rows")).toPandas())
-    return ToxicityModel(whole, *_logistic(seen["score"].to_numpy() / 1000, seen["toxic"].to_numpy(), seen["rows"].to_numpy()))
+            part = np.repeat((toxic > 0) * 2 + (hashes & 1), np.diff(of_text)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([_signed(before), _signed(numbers), pa.array(part)], ["before", "word", "part"])
+
+    path = scratch_path(spark, "word-pairs")
+    (labelled.mapInArrow(seen, "before bigint, word bigint, part int").groupBy("before", "word")
+     .agg(*(F.count_if(F.col("part") == k).alias(name) for k, name in enumerate(("o0", "o1", "t0", "t1")))).write.parquet(path))
+    pairs = spark.read.parquet(path)
+    path = scratch_path(spark, "word-weights")
+    _weights(pairs).write.parquet(path)
+    table = spark.read.parquet(path)
+    other = F.when(F.col("hash").bitwiseAND(1) == 0, F.col("half1")).otherwise(F.col("half0"))
+    found = (labelled.groupBy("hash", "toxic").agg(F.count("*").alias("rows"))
+             .join(_scores(labelled.select("text", "hash"), table, other), "hash")
+             .groupBy(F.round("score", 3).alias("score"), "toxic").agg(F.sum("rows").alias("rows")).toPandas())
+    return ToxicityModel(table, *_logistic(*(found[c].to_numpy() for c in ("score", "toxic", "rows"))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score`` of every row: the probability that a text is toxic. Texts without words get that of a neutral text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [column(block, "id"), pa.array(shared.value.probability(column(block, "text")))], ["id", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return model.probabilities(rows, "text").select(F.col("id").alias(id_col), F.col("_toxic").alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield from block.filter(pa.array(shared.value.probability(column(block, text_col)) < threshold)).to_batches()
-
-    return docs.mapInArrow(keep, docs.schema)
+    return model.probabilities(docs, text_col).filter(F.col("_toxic") < threshold).select(*docs.columns)
