@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, exact_dedup, language, near_dedup, repeats,
                            token_counts, token_files, toxicity)
+from tillcraft.llm.words import Words
 
 LONG = " ".join(f"word{i % 97} and{i % 13}" for i in range(9000))  # more characters than one chunk
 PASSAGE = "a passage of well over fifty bytes that several of these texts have in common, word for word"
@@ -192,6 +194,11 @@ def test_learned_models_on_held_out_data(spark):
     assert held.filter("score >= 0.7 and toxic = 1").count() >= 0.5 * held.filter("toxic = 1").count()
 
 
+def test_words_of_a_large_vocabulary_have_numbers_of_their_own():
+    words = Words(pa.array([" ".join(f"w{i ** 3:x}" for i in range(100_000))]))
+    assert len(set(toxicity._word_numbers(words).tolist())) == 100_000
+
+
 def test_a_toxic_phrase_of_ordinary_words_is_found(spark):
     # Made up for the test: both classes have the same words, and only their order tells them apart.
     words = [f"w{i}" for i in range(40)]

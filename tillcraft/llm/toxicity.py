@@ -13,7 +13,6 @@ the documents.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.blocks import blocks, column
-from tillcraft.llm.hashing import mixed
+from tillcraft.llm.blocks import blocks, column, utf8
+from tillcraft.llm.hashing import SubstringHashes, mixed
 from tillcraft.llm.repeats import CODE_BITS, _filter_of, _marked
 from tillcraft.llm.words import Words
 from tillcraft.session import scratch_path
@@ -40,10 +39,10 @@ _MODELS = ("whole", "half0", "half1")
 
 
 def _word_numbers(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word, so that words of a large vocabulary do not share a number."""
     coded = words.values.dictionary_encode()
-    numbers = np.fromiter((zlib.crc32(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()),
-                          np.uint64, len(coded.dictionary)) & np.uint64((1 << 22) - 1)
-    return numbers[coded.indices.to_numpy(zero_copy_only=False)]
+    data, offsets = utf8(coded.dictionary)
+    return SubstringHashes(data).between(offsets[:-1], offsets[1:])[coded.indices.to_numpy(zero_copy_only=False)]
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
