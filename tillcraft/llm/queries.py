@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, exact_dedup, language, near_dedup, repeats,
-                           token_counts, token_files, toxicity)
+                           resampling, token_counts, token_files, toxicity)
 from tillcraft.llm.blocks import column
 
 #: Documents of more tokens do not fit the context of a small model.
@@ -109,3 +109,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that looks most like the benchmark texts, with the weights of all documents."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
