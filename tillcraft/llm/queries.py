@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, exact_dedup, language, near_dedup, repeats,
-                           resampling, token_counts, token_files, toxicity)
+from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, embedding_dedup, exact_dedup, language, near_dedup,
+                           repeats, resampling, token_counts, token_files, toxicity)
 from tillcraft.llm.blocks import column
 
 #: Documents of more tokens do not fit the context of a small model.
@@ -114,3 +114,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def target_resample(spark: SparkSession, folder: str) -> DataFrame:
     """The twentieth of the documents that looks most like the benchmark texts, with the weights of all documents."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of nine tenths, whatever their labels."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
