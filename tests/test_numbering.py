@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillcraft.operators.numbering import dense_sequence
+from tillcraft.operators.numbering import dense_sequence, range_partitions
 
 
 def test_dense_sequence_with_a_hot_value(spark):
@@ -36,3 +36,13 @@ def test_range_partitions_follow_input_size(spark):
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert range_partitions(df) == base
     assert range_partitions(df, target_bytes=64 * 1024) > base
+
+
+def test_partitions_follow_the_scanned_bytes(spark, data_root):
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made = spark.createDataFrame([(1,)], "a int")
+    assert range_partitions(made) == range_partitions(made.limit(0)) == base
+    feeds = [spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("txn_feed", "product_feed")]
+    joined = feeds[0].join(feeds[1], "product_id")
+    assert range_partitions(joined) == base
+    assert base < range_partitions(joined, target_bytes=50_000) < 1000

@@ -9,6 +9,7 @@ total of the per-partition counts, a table with one row per partition.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -16,16 +17,33 @@ from pyspark.sql import functions as F
 
 from tillcraft.session import checkpoint_root
 
+_LOG = logging.getLogger(__name__)
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 _TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def scanned_bytes(df: DataFrame) -> int | None:
+    """Bytes of all tables that ``df`` reads, or None if Spark does not know them.
+
+    The optimizer's estimate for a join multiplies its sides, and rows from memory
+    or a checkpoint count as endless, so only the sizes of the scans are added up.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    unknown = int(plan.conf().defaultSizeInBytes())
+    leaves = plan.collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return None if any(size >= unknown for size in sizes) else sum(sizes)
+
+
 def range_partitions(df: DataFrame, target_bytes: int = _TARGET_PARTITION_BYTES) -> int:
-    """Partitions for range-partitioning ``df``: about ``target_bytes`` each by
-    the optimizer's size estimate, never fewer than the session's shuffle
-    partitions, so each partition fits in an executor at any scale."""
+    """Partitions for range-partitioning ``df``: about ``target_bytes`` of its
+    input each, never fewer than the session's shuffle partitions, which also
+    serve where the size of the input is unknown."""
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = scanned_bytes(df)
+    if size is None:
+        _LOG.info("input size unknown, using %d range partitions", base)
+        return base
     return max(base, -(-size // target_bytes))
 
 
