@@ -127,7 +127,7 @@ def test_reports(spark, wh, tmp_path):
     assert {x.product_name: x.avg_daily_sales for x in spikes} == {
         "Kettle": 30.0, "Lamp": 30.0, "Radio": 11.0}
     lines.write.parquet(str(tmp_path / "lines"))
-    assert r.store_quarterly_view(spark, str(tmp_path / "lines"), "golden_quarters").count() == 6
+    assert r.store_quarterly_view(spark, r.path_table(str(tmp_path / "lines")), "golden_quarters").count() == 6
     assert spark_rows(r.store_quarterly_for_year(spark, "golden_quarters", 2019)) == [
         ("South", 2019, 1, d("22.00"))]
     assert spark_rows(r.product_affinity(fold_lines(lines).withColumn("line_no", F.lit(1)))) == []
@@ -144,7 +144,7 @@ def test_conform_columns(spark):
 
 
 def test_create_warehouse(spark, tmp_path):
-    from tillcraft.plans.loads import create_warehouse
+    from tillcraft.plans.catalog import create_warehouse
     loc = str(tmp_path / "wh")
     tables = {x.tableName for x in create_warehouse(spark, "golden_dw", loc, replace=True).collect()}
     assert tables == {"suppliers", "stores", "products", "customers", "time_dim", "transactions",

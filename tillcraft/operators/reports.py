@@ -163,20 +163,23 @@ def store_quarterly_sales(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sale").alias("total_quarterly_sales")))
 
 
-def store_quarterly_view(spark: SparkSession, lines_path: str,
+def path_table(path: str) -> str:
+    """A Parquet folder as a table in SQL; its files are listed anew at each query."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def store_quarterly_view(spark: SparkSession, lines: str,
                          name: str = "store_quarterly_sales") -> DataFrame:
     """Create or replace a temporary view of quarterly sales per store.
 
-    The view is kept as a statement over the sales lines table at
-    ``lines_path``, so every query lists that table's files anew and sees lines
-    added since. No copy of the view's rows is stored.
+    The view is kept as a statement over the sales lines table ``lines``, so
+    every query sees lines added since. No copy of the view's rows is stored.
     """
-    table = lines_path.replace("`", "``")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW `{name}` AS
         SELECT store_name, year(order_date) AS year, quarter(order_date) AS quarter,
                sum(sale) AS total_quarterly_sales
-        FROM parquet.`{table}`
+        FROM {lines}
         GROUP BY store_name, year(order_date), quarter(order_date)""")
     return spark.table(name)
 

@@ -6,8 +6,6 @@ fresh folder below ``spark.checkpoint.dir``) and returns the written table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tillcraft.operators.cleaning import conform_columns
 from tillcraft.operators.enrich import SALES_LINE_COLUMNS, undatable_rejects
 from tillcraft.operators.merge import merge_additive
 from tillcraft.operators.staging import staging_rows
+from tillcraft.plans.catalog import describe_tables, make_current, name_tables, new_build
 from tillcraft.plans.warehouse import (
     SALES_LINES_CTES, TIME_ORDER, WAREHOUSE_TABLES, Warehouse, warehouse)
 from tillcraft.schemas import CUSTOMER_FEED_SCHEMA, PRODUCT_FEED_SCHEMA, TXN_FEED_SCHEMA
@@ -113,19 +112,6 @@ def merge_sales_orders(spark: SparkSession, folder: str, target: str | None = No
                    _target(spark, target, "sales_orders"))
 
 
-def create_warehouse(spark: SparkSession, database: str, location: str,
-                     replace: bool = False) -> DataFrame:
-    """Create (or with ``replace`` drop and recreate) the warehouse database
-    and its nine empty Parquet tables; returns ``SHOW TABLES``."""
-    from tillcraft.schemas import TABLE_DDL
-    if replace:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name, ddl in TABLE_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet")
-    return spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary")
-
-
 def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
 
@@ -138,47 +124,58 @@ def publish_fact(df: DataFrame, path: str) -> DataFrame:
     return publish(_by_month(df), path, partition_by=["order_month"]).select(*columns)
 
 
-def build_all(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+def build_all(spark: SparkSession, folder: str, root: str, part: str = "") -> dict[str, DataFrame]:
     """Write every warehouse table below ``root`` in dependency order and
     return the written tables. Staging is written before the facts so the
     facts are built from the written staging tables; dated tables are
-    partitioned by order month."""
+    partitioned by order month. ``part`` names a folder to write in each
+    table's own folder."""
     wh = warehouse(spark, folder)
+    part = f"/{part}" if part else ""
     out: dict[str, DataFrame] = {}
     for name in ("suppliers", "stores", "products", "customers"):
-        out[name] = publish(wh.table(name), f"{root}/{name}")
-    keyed = wh.staged_keyed_at(f"{root}/_staged")
-    out["time_dim"] = publish_fact(dims.time_dim(keyed), f"{root}/time_dim")
-    out["transactions"] = publish_fact(staging_rows(keyed), f"{root}/transactions")
+        out[name] = publish(wh.table(name), f"{root}/{name}{part}")
+    keyed = wh.staged_keyed_at(f"{root}/_staged{part}")
+    out["time_dim"] = publish_fact(dims.time_dim(keyed), f"{root}/time_dim{part}")
+    out["transactions"] = publish_fact(staging_rows(keyed), f"{root}/transactions{part}")
     from tillcraft.operators.enrich import enrich_lines, unmatched_lines
     from tillcraft.operators.merge import fold_lines
     master = dims.product_master(out["products"], out["suppliers"], out["stores"])
     out["sales_lines"] = publish_fact(enrich_lines(keyed, out["customers"], master),
-                                      f"{root}/sales_lines")
+                                      f"{root}/sales_lines{part}")
     out["rejects"] = publish(unmatched_lines(keyed, wh.undatable, out["customers"], master),
-                             f"{root}/rejects")
-    out["sales_orders"] = publish_fact(fold_lines(out["sales_lines"]), f"{root}/sales_orders")
+                             f"{root}/rejects{part}")
+    out["sales_orders"] = publish_fact(fold_lines(out["sales_lines"]), f"{root}/sales_orders{part}")
     return out
 
 
-def nightly_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, target: str | None = None,
+                    database: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse and report each table's row count.
 
-    Tables are written to a fresh build folder; only when every step has
-    succeeded is the build appended to ``<target>/_builds``, whose latest row
-    names the current build. A failed run publishes nothing, a rerun yields
-    the same tables, and earlier builds are kept.
+    Each table gets a new build folder; only when every step has succeeded is
+    the build named as the current one, for all tables at once. A failed run
+    publishes nothing, a rerun yields the same tables, and earlier builds are
+    kept. With a ``database``, its nine tables show the current build in SQL.
     """
     root = _target(spark, target, "warehouse")
-    build = f"{root}/build-{uuid.uuid4().hex}"
-    tables = build_all(spark, folder, build)
+    build = new_build()
+    tables = build_all(spark, folder, root, f"build={build}")
     counts = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
-    spark.createDataFrame([(build,)], "path string").select(
-        "path", F.localtimestamp().alias("built_at")).coalesce(1).write.mode(
-        "append").parquet(f"{root}/_builds")
+    make_current(spark, root, build)
+    if database:
+        name_tables(spark, database, root)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def publish_warehouse_catalog(spark: SparkSession, folder: str, target: str | None = None,
+                              database: str = "retail") -> DataFrame:
+    """Refresh the warehouse, make its tables available to SQL users in
+    ``database``, and describe every column as read through those names."""
+    nightly_refresh(spark, folder, target, database)
+    return describe_tables(spark, database)
+
+
 def export_clean_products_csv(spark: SparkSession, folder: str, target: str | None = None,
                               replace: bool = False) -> DataFrame:
     """Export cleaned products as a headered CSV folder and read it back.

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.operators import reports as r
 from tillcraft.plans.warehouse import SALES_LINES_CTES, warehouse
-from tillcraft.session import scratch_path
-from tillcraft.sources.tables import publish
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,20 +55,24 @@ def daily_sales_spikes(spark: SparkSession, folder: str, factor: float = 2) -> D
 
 
 def store_quarterly_view(spark: SparkSession, folder: str, name: str = "store_quarterly_sales",
-                         lines_path: str | None = None) -> DataFrame:
-    """Define the quarterly view over the sales lines table at ``lines_path``;
-    without one, the table is first built from the feeds."""
-    if lines_path is None:
-        lines_path = scratch_path(spark, "sales_lines")
-        publish(_lines(spark, folder), lines_path)
-    return r.store_quarterly_view(spark, lines_path, name)
+                         lines_path: str | None = None, database: str | None = None) -> DataFrame:
+    """Define the quarterly view; nothing is computed or stored until it is read.
+
+    Over the sales lines of a published ``database``, or of a table at
+    ``lines_path``, each query sees the lines of its time. Without either, the
+    view enriches the feeds in ``folder`` at each query.
+    """
+    if database is None and lines_path is None:
+        r.store_quarterly_sales(_lines(spark, folder)).createOrReplaceTempView(name)
+        return spark.table(name)
+    return r.store_quarterly_view(spark, f"{database}.sales_lines" if database else r.path_table(lines_path), name)
 
 
 def store_quarterly_for_year(spark: SparkSession, folder: str, year: int = 2019,
                              name: str = "store_quarterly_sales",
-                             lines_path: str | None = None) -> DataFrame:
+                             lines_path: str | None = None, database: str | None = None) -> DataFrame:
     """One year of quarterly store sales, read from the named view."""
-    store_quarterly_view(spark, folder, name, lines_path)
+    store_quarterly_view(spark, folder, name, lines_path, database)
     return r.store_quarterly_for_year(spark, name, year)
 
 

@@ -23,6 +23,8 @@ from tillcraft.sources import read_feed
 
 WAREHOUSE_TABLES = ("suppliers", "stores", "products", "customers", "time_dim",
                     "transactions", "sales_lines", "rejects", "sales_orders")
+#: Tables written in folders by month of sale.
+DATED_TABLES = ("time_dim", "transactions", "sales_lines", "sales_orders")
 TIME_ORDER = ["order_date", "order_id", "line_no"]
 
 
@@ -127,21 +129,22 @@ class PublishedWarehouse:
     the raw feeds.
     """
 
-    def __init__(self, spark: SparkSession, build: str):
+    def __init__(self, spark: SparkSession, root: str, build: str):
         self.spark = spark
-        self.build = build.rstrip("/")
+        self.root = root.rstrip("/")
+        self.build = build
 
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> "PublishedWarehouse":
         """The build that the last successful refresh below ``root`` published."""
         latest = (spark.read.parquet(f"{root.rstrip('/')}/_builds")
-                  .orderBy(F.col("built_at").desc(), F.col("path").desc()).first())
-        return cls(spark, latest["path"])
+                  .orderBy(F.col("built_at").desc(), F.col("build").desc()).first())
+        return cls(spark, root, latest["build"])
 
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
             raise KeyError(name)
-        return self.spark.read.parquet(f"{self.build}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}/build={self.build}")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in WAREHOUSE_TABLES:
