@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcraft.operators import dimensions as dims
 from tillcraft.operators.cleaning import conform_columns
+from tillcraft.operators.companies import supplier_companies
 from tillcraft.operators.enrich import SALES_LINE_COLUMNS, undatable_rejects
 from tillcraft.operators.merge import merge_additive
 from tillcraft.operators.staging import staging_rows
@@ -22,6 +23,7 @@ from tillcraft.session import scratch_path
 from tillcraft.sources.csv_files import csv_scan, csv_sink
 from tillcraft.sources.feeds import FEED_COLUMNS, route_feeds
 from tillcraft.sources.jdbc import jdbc_sink
+from tillcraft.sources.layouts import read_mixed_layouts
 from tillcraft.sources.tables import publish
 
 
@@ -59,6 +61,11 @@ def customer_duplicate_lines(spark: SparkSession, folder: str,
     return publish(rows, _target(spark, target, "customer_duplicate_lines"))
 
 
+def resolve_supplier_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier ids that share a name, also over other suppliers, as one company."""
+    return supplier_companies(warehouse(spark, folder).feed("product_feed"))
+
+
 def product_master(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse(spark, folder).master
 
@@ -230,6 +237,21 @@ def route_feeds_by_columns(spark: SparkSession, folder: str, target: str | None
                        _target(spark, target, "landed"))
 
 
+def load_transaction_files(spark: SparkSession, landing: str, target: str) -> DataFrame:
+    """Load CSV transaction files below ``landing`` as one table, whatever their layout.
+
+    Each delivered line counts once and its sale time stays the text that was
+    delivered. Files that lack a column other than ``order_date`` are refused and
+    listed, with the missing column, in ``<target>/refused_files``.
+    """
+    lines, refused = read_mixed_layouts(
+        spark, landing, {"src_file": "string", "src_line": "bigint", "order_id": "bigint", "product_id": "bigint",
+                         "customer_id": "bigint", "quantity_ordered": "bigint"}, {"order_date": "string"})
+    publish(refused, f"{target}/refused_files")
+    columns = ["src_file", "src_line", "order_id", "order_date", "product_id", "customer_id", "quantity_ordered"]
+    return publish(lines.select(*columns).dropDuplicates(["src_file", "src_line"]), f"{target}/transactions")
+
+
 def export_sales_to_database(spark: SparkSession, folder: str, url: str, table: str,
                              properties: dict[str, str] | None = None,
                              batch_size: int = 1000) -> DataFrame:
