@@ -7,7 +7,6 @@ import pytest
 
 from tillcraft.llm import (boilerplate, byte_bpe, decontaminate, exact_dedup, language, near_dedup, repeats,
                            token_counts, token_files, toxicity)
-from tillcraft.llm.words import Words
 
 LONG = " ".join(f"word{i % 97} and{i % 13}" for i in range(9000))  # more characters than one chunk
 PASSAGE = "a passage of well over fifty bytes that several of these texts have in common, word for word"
@@ -194,9 +193,14 @@ def test_learned_models_on_held_out_data(spark):
     assert held.filter("score >= 0.7 and toxic = 1").count() >= 0.5 * held.filter("toxic = 1").count()
 
 
-def test_words_of_a_large_vocabulary_have_numbers_of_their_own():
-    words = Words(pa.array([" ".join(f"w{i ** 3:x}" for i in range(100_000))]))
-    assert len(set(toxicity._word_numbers(words).tolist())) == 100_000
+def test_letters_are_packed_with_what_precedes_them():
+    spelled = toxicity._Spellings(pa.array(["Ab, ab longerword", None, "", "zé"]))
+    packed = lambda text: int.from_bytes(text.encode()[-8:], "big")
+    words = ["ab", "longerword", "zé"]
+    letters = [(i, w.encode() + b" ", n) for i, w in enumerate(words) for n in range(1, len(w.encode()) + 1)]
+    assert spelled.letters.tolist() == [int.from_bytes(w[max(0, n - 7):n + 1], "big") for _, w, n in letters]
+    assert spelled.of_letter.tolist() == [i for i, *_ in letters]
+    assert spelled.first.tolist() == [packed("a"), packed("ab a"), packed("ab l"), packed("z")]
 
 
 def test_a_toxic_phrase_of_ordinary_words_is_found(spark):

@@ -1,14 +1,14 @@
-"""Toxicity scores from class-conditional Kneser-Ney word models.
+"""Toxicity scores from class-conditional Kneser-Ney models of how words are spelled.
 
-Each word is judged given the word before it. The toxic and the ordinary class
-discount their counts of the pair and back off to the number of different words
-that each class has seen before the word, and these to the counts of both classes
-together. A document's score is the mean likelihood ratio of its words: the mean
-of logarithms would drown a few telling words in many ordinary ones.
+Two models, of toxic and of ordinary text, predict each letter of a word from the
+letters before it, and its first letter from the end of the word before. Both discount their counts and give what that frees, and the
+weight of a prior, to the counts of both classes together, which in turn back off
+to the number of different contexts that a letter follows. So rare expressions are
+judged by what is known of their stems, and letters that say nothing of the class cancel out.
 
-A ratio is the word's own part plus a correction for pairs seen in training, so
-the model is one distributed table of weights, joined to the words and pairs of
-the documents.
+Each word compares its two log-likelihoods. The document's score is the logarithm
+of the words' mean likelihood ratio: a document is toxic for a few telling words, which
+a mean of logarithms over all words would drown.
 """
 
 from __future__ import annotations
@@ -18,104 +18,100 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.blocks import blocks, column, utf8
-from tillcraft.llm.hashing import SubstringHashes, mixed
-from tillcraft.llm.repeats import CODE_BITS, _filter_of, _marked
+from tillcraft.llm.blocks import blocks, column, segment_sums, utf8
 from tillcraft.llm.words import Words
 from tillcraft.session import scratch_path
 
 #: Taken off each count, as the first sightings say least.
 DISCOUNT = 0.75
-#: Weight of the shared continuation counts, and what every word has besides them.
-SHARED, UNSEEN = 0.01, 0.1
-#: Sightings that the back-off counts for where a pair was seen.
-BACKOFF = 0.5
-#: Labels of up to this many bytes are sent to the documents; more are joined by shuffling both.
-BROADCAST_BYTES = 32 << 20
-_MODELS = ("whole", "half0", "half1")
-
-
-def _word_numbers(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word, so that words of a large vocabulary do not share a number."""
-    coded = words.values.dictionary_encode()
-    data, offsets = utf8(coded.dictionary)
-    return SubstringHashes(data).between(offsets[:-1], offsets[1:])[coded.indices.to_numpy(zero_copy_only=False)]
-
-
-def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before, 1) ^ word, 2)
-
-
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word, the one before it (0 at the start of a text), and where each text's words begin and end."""
-    words = Words(texts)
-    numbers = _word_numbers(words)
-    before = np.concatenate([np.zeros(1, np.uint64), numbers[:-1]])[:len(numbers)]
-    starts = words.of_text[:-1]
-    before[starts[starts < len(before)]] = 0
-    return numbers, before, words.of_text
-
-
-def _signed(numbers: np.ndarray) -> pa.Array:
-    return pa.array(numbers.view(np.int64))
-
-
-def _scores(rows: DataFrame, table: DataFrame, weight: Column) -> DataFrame:
-    """``hash, score`` of each distinct text in ``rows`` (``text, hash``): the logarithm of its words' mean ratio."""
-    known = _filter_of(table.select(F.shiftrightunsigned("key", 64 - CODE_BITS).alias("code")))
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 2 << 20):
-            numbers, before, of_text = _pairs(column(block, "text"))
-            sizes = np.diff(of_text)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            keys, text = np.concatenate([mixed(numbers, 3), _pair_keys(before, numbers)]), np.concatenate([text, text])
-            seen = _marked(known.value, keys)
-            keys, text = keys[seen], text[seen]
-            order = np.lexsort((keys, text))
-            keys, text = keys[order], text[order]
-            new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])[:len(keys)])
-            share = np.diff(np.append(new, len(keys))) / sizes[text[new]]
-            yield pa.RecordBatch.from_arrays(
-                [column(block, "hash").take(pa.array(text[new])), _signed(keys[new]), pa.array(share.astype(np.float32))],
-                ["hash", "key", "share"])
+#: Sightings that the counts of both classes together stand for in each class.
+PRIOR = 10.0
+#: A word can speak for toxicity up to this logarithm of its ratio, and never against it.
+TELLING = 5.0
+#: Rows of the model. All labelled text is counted; the rarest letter sequences are left out beyond this.
+MODEL_ROWS = 1 << 22
+#: One labelled text in this many is kept from a first model, to turn scores into probabilities.
+_FOLDS = 3
+_COMMON = 4096
+
+
+class _Spellings:
+    """The letters of a block's words, each packed with the seven bytes before it into one number.
+
+    A word ends with a space, which no word contains. Its first letter follows the end
+    of the word before it, so it differs from place to place (``first``). The other
+    letters follow the word's own beginning, so they are kept once for each distinct word (``letters``).
+    """
 
-    sums = (rows.mapInArrow(parts, "hash bigint, key bigint, share float").join(table, "key")
-            .groupBy("hash").agg(F.sum(F.col("share") * weight).alias("sum")))
-    # Copies have one hash: their sums are added up, and divided by their number.
-    copies = rows.groupBy("hash").agg(F.count("*").alias("copies"))
-    mean = F.coalesce(F.col("sum") / F.col("copies"), F.lit(0.0))
-    return copies.join(sums, "hash", "left").select("hash", F.round(F.log(F.greatest(1 + mean, F.lit(1e-6))), 6).alias("score"))
+    def __init__(self, texts: pa.Array) -> None:
+        words = Words(texts)
+        self.of_text = words.of_text
+        coded = words.values.dictionary_encode()
+        self.word = coded.indices.to_numpy(zero_copy_only=False)
+        data, offsets = utf8(coded.dictionary)
+        sizes = np.diff(offsets)
+        begins = offsets[:-1] + np.arange(len(sizes))
+        of_letter = np.repeat(np.arange(len(sizes)), sizes + 1)
+        letters = np.full(len(data) + len(sizes), 32, np.uint64)
+        letters[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = data
+        place = np.arange(len(letters)) - begins[of_letter]
+        grams = letters.copy()
+        for back in range(1, 8):
+            inside = np.flatnonzero(place >= back)
+            grams[inside] |= letters[inside - back] << np.uint64(8 * back)
+        ends = grams[begins + sizes] << np.uint64(8)
+        before = np.concatenate([[0], self.word[:-1]])[:len(self.word)]
+        self.first = letters[begins[self.word]] | ends[before]
+        starts = self.of_text[:-1][self.of_text[:-1] < len(self.word)]
+        self.first[starts] = letters[begins[self.word[starts]]]
+        self.letters, self.of_letter = grams[place > 0], of_letter[place > 0]
+        self.offsets = offsets
+
+
+def _known(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _scores(texts: pa.Array, keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The score of each text under a model: sorted letter sequences, and the logarithm of each one's ratio."""
+    spelled = _Spellings(texts)
+    if not len(spelled.word) or not len(keys):
+        return np.zeros(len(texts))
+
+    def ratio(grams: np.ndarray) -> np.ndarray:
+        at, seen = _known(keys, grams)
+        # A letter that never followed a known context has that context's own ratio, under the letter 0.
+        context, met = _known(keys, grams & np.uint64(~255 & (1 << 64) - 1))
+        return np.where(seen, ratios[at], np.where(met, ratios[context], 0.0))
+
+    word = segment_sums(ratio(spelled.letters), spelled.offsets)[spelled.word] + ratio(spelled.first)
+    telling = np.expm1(np.clip(word, 0.0, TELLING))
+    return np.log1p(segment_sums(telling, spelled.of_text) / np.maximum(np.diff(spelled.of_text), 1))
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of words and pairs, and the line that turns a score into a probability."""
+    """Ratios of letter sequences, and the line that turns a score into a probability."""
 
-    table: DataFrame | None
+    table: Broadcast | None
     slope: float
     intercept: float
 
-    def probabilities(self, docs: DataFrame, text_col: str) -> DataFrame:
-        """``docs`` with the columns ``_hash`` and ``_toxic``, the probability that the text is toxic."""
-        line = lambda score: 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
-        docs = docs.withColumn("_hash", F.xxhash64(F.coalesce(text_col, F.lit(""))))
-        if self.table is None:
-            return docs.withColumn("_toxic", line(F.lit(0.0)))
-        rows = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col("_hash").alias("hash"))
-        scores = _scores(rows, self.table, F.col("whole"))
-        return docs.join(scores.select(F.col("hash").alias("_hash"), line(F.col("score")).alias("_toxic")), "_hash")
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        score = np.zeros(len(texts)) if self.table is None else _scores(texts, *self.table.value)
+        return 1 / (1 + np.exp(-(self.slope * score + self.intercept)))
 
 
-def _logistic(score: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
+def _line(score: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method, with a light penalty so that separable classes converge."""
-    scale = 0.5
-    x = np.stack([score / scale, np.ones(len(score))], axis=1)
+    x = np.stack([score, np.ones(len(score))], axis=1)
     at = np.array([0.0, 0.0])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
         gradient = x.T @ (rows * (toxic - p)) - 0.01 * at
         curvature = (x * (rows * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
@@ -123,48 +119,54 @@ def _logistic(score: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[f
         at = at + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return float(max(at[0], 0.0) / scale), float(at[1])
+    return float(max(at[0], 0.0)), float(at[1])
 
 
-def _weights(pairs: DataFrame) -> DataFrame:
-    """``key, whole, half0, half1``: what each word and each pair adds to a likelihood ratio, in three models.
+def _ratios(grams: DataFrame) -> DataFrame:
+    """``gram, first, whole``: what each letter sequence adds to a word's log ratio, in both models.
 
-    ``pairs`` has the counts ``t0, t1`` of toxic and ``o0, o1`` of ordinary text in each
-    half. Ordinary counts are brought to the amount of toxic text.
+    ``grams`` has the counts ``t0, o0`` of toxic and ordinary text in the part that the
+    first model leaves out, and ``t1, o1`` in the rest.
     """
-    count = {m: [F.col(f"{c}{m[-1]}") if m != "whole" else F.col(f"{c}0") + F.col(f"{c}1") for c in "to"] for m in _MODELS}
-    total = pairs.agg(*(F.sum(c).alias(f"{m}{k}") for m in _MODELS for k, c in enumerate(count[m]))).first()
-    times = {m: max(1.0, (total[f"{m}1"] or 0) / max(total[f"{m}0"] or 0, 1)) for m in _MODELS}
-    left = lambda x: F.greatest(x - DISCOUNT, F.lit(0.0))
-
-    def word_ratio(m: str) -> Column:
-        (t, o), g = count[m], times[m]
-        toxic, ordinary = F.count_if(t > 0), F.sum(1 - F.pow(F.lit(1 - 1 / g), o))
-        shared = UNSEEN + SHARED * (toxic + g * ordinary) / (1 + g)
-        return (left(toxic) + shared) / (left(ordinary * g) / g + shared)
-
-    words = pairs.groupBy("word").agg(*(word_ratio(m).alias(f"r_{m}") for m in _MODELS))
-    contexts = pairs.groupBy("before").agg(*(
-        ((F.sum(count[m][1]) / times[m] + 0.01) / (F.sum(count[m][0]) + 0.01)).alias(f"c_{m}") for m in _MODELS))
-
-    def correction(m: str) -> Column:
-        # Both classes count as if they had seen the word before equally often.
-        (t, o), g, own, context = count[m], times[m], F.col(f"r_{m}"), F.col(f"c_{m}")
-        toxic, ordinary = left(t) * F.least(context, F.lit(1.0)), left(o) / g * F.least(1 / context, F.lit(1.0))
-        return (toxic + BACKOFF * F.sqrt(own)) / (ordinary + BACKOFF / F.sqrt(own)) - own
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, word = (batch.column(c).fill_null(0).to_numpy().view(np.uint64) for c in ("before", "word"))
-            alone = batch.column("before").is_null().to_numpy(zero_copy_only=False)
-            keys = np.where(alone, mixed(word, 3), _pair_keys(before, word))
-            yield pa.RecordBatch.from_arrays([_signed(keys), *batch.columns[2:]], ["key", *_MODELS])
-
-    of_pairs = (pairs.join(contexts, "before").join(words, "word")
-                .select("before", "word", *(correction(m).cast("float").alias(m) for m in _MODELS)))
-    of_words = words.select(F.lit(None).cast("bigint").alias("before"), "word",
-                            *((F.col(f"r_{m}") - 1).cast("float").alias(m) for m in _MODELS))
-    return of_pairs.union(of_words).mapInArrow(keyed, "key bigint, whole float, half0 float, half1 float")
+    models = {"first": (F.col("t1"), F.col("o1")), "whole": (F.col("t0") + F.col("t1"), F.col("o0") + F.col("o1"))}
+    context = F.col("gram").bitwiseAND(~255).alias("context")
+    follows = grams.groupBy(F.col("gram").bitwiseAND(255).alias("letter")).agg(F.count("*").alias("contexts"))
+    kinds = grams.count()
+    sums = [number.alias(f"{name}_{model}") for model, (t, o) in models.items() for name, number in (
+        ("nt", F.sum(t)), ("no", F.sum(o)), ("kt", F.count_if(t > 0)), ("ko", F.count_if(o > 0)))]
+    contexts = grams.groupBy(context).agg(*sums, F.count("*").alias("kinds"))
+
+    def ratio(model: str, counts: tuple[Column, Column] | None) -> Column:
+        """Log ratio of a letter's probabilities; without counts, of one never seen after the context."""
+        sides = []
+        n = {c: F.col(f"n{c}_{model}") for c in "to"}
+        if counts:
+            both = F.greatest(counts[0] + counts[1] - DISCOUNT, F.lit(0.0))
+            shared = (both + (DISCOUNT * F.col("kinds") + 0.1) * F.col("contexts") / kinds) / (n["t"] + n["o"] + 0.1)
+        for at, c in enumerate("to"):
+            free = PRIOR + DISCOUNT * F.col(f"k{c}_{model}")
+            own = F.greatest(counts[at] - DISCOUNT, F.lit(0.0)) + free * shared if counts else free
+            sides.append(own / (n[c] + PRIOR))
+        return F.log(sides[0] / sides[1]).cast("float").alias(model)
+
+    seen = (grams.withColumn("context", context).withColumn("letter", F.col("gram").bitwiseAND(255))
+            .join(contexts, "context").join(F.broadcast(follows), "letter"))  # at most 256 letters
+    return (seen.select("gram", *(ratio(model, counts) for model, counts in models.items()))
+            .unionByName(contexts.select(F.col("context").alias("gram"), *(ratio(model, None) for model in models))))
+
+
+def _frequent(grams: DataFrame) -> DataFrame:
+    """The sequences seen often enough that no more than ``MODEL_ROWS`` stay, as many as that allows."""
+    total = F.col("t0") + F.col("t1") + F.col("o0") + F.col("o1")
+    sizes = sorted(((r.n, r.rows) for r in grams.groupBy(F.least(total, F.lit(_COMMON)).alias("n"))
+                    .agg(F.count("*").alias("rows")).collect()), reverse=True)
+    kept, least = 0, _COMMON
+    for n, rows in sizes:
+        kept += rows
+        if kept > MODEL_ROWS // 2:  # each may bring a context of its own
+            break
+        least = n
+    return grams.where(total >= least)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -173,8 +175,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     Null labels, texts and identifiers are left out; an identifier with several
     labels counts as toxic if one of them says so. The probability line is fitted on
-    scores of one half of the texts under a model of the other half. With one class
-    only, every score is that class's share.
+    texts that a first model has not seen; copies of a text stay together. With one
+    class only, every score is that class's share.
     """
     spark = docs.sparkSession
     labels = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
@@ -184,39 +186,59 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not n_toxic or not n_ordinary:
         share = (n_toxic + 0.5) / (n_toxic + n_ordinary + 1)
         return ToxicityModel(None, 0.0, float(np.log(share / (1 - share))))
-    if 24 * (n_toxic + n_ordinary) <= BROADCAST_BYTES:
-        labels = F.broadcast(labels)
     labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                 .filter(F.col("text").isNotNull()).join(labels, "id")
-                .select("text", "toxic", F.xxhash64("text").alias("hash")))
+                .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")))
 
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            numbers, before, of_text = _pairs(column(block, "text"))
-            hashes, toxic = (column(block, c).to_numpy() for c in ("hash", "toxic"))
-            part = np.repeat((toxic > 0) * 2 + (hashes & 1), np.diff(of_text)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([_signed(before), _signed(numbers), pa.array(part)], ["before", "word", "part"])
-
-    path = scratch_path(spark, "word-pairs")
-    (labelled.mapInArrow(seen, "before bigint, word bigint, part int").groupBy("before", "word")
-     .agg(*(F.count_if(F.col("part") == k).alias(name) for k, name in enumerate(("o0", "o1", "t0", "t1")))).write.parquet(path))
-    pairs = spark.read.parquet(path)
-    path = scratch_path(spark, "word-weights")
-    _weights(pairs).write.parquet(path)
-    table = spark.read.parquet(path)
-    other = F.when(F.col("hash").bitwiseAND(1) == 0, F.col("half1")).otherwise(F.col("half0"))
-    found = (labelled.groupBy("hash", "toxic").agg(F.count("*").alias("rows"))
-             .join(_scores(labelled.select("text", "hash"), table, other), "hash")
-             .groupBy(F.round("score", 3).alias("score"), "toxic").agg(F.sum("rows").alias("rows")).toPandas())
-    return ToxicityModel(table, *_logistic(*(found[c].to_numpy() for c in ("score", "toxic", "rows"))))
+            spelled = _Spellings(column(block, "text"))
+            side = (column(block, "toxic").to_numpy() > 0) + 2 * (column(block, "fold").to_numpy() > 0)
+            side = np.repeat(side, np.diff(spelled.of_text))
+            grams, which = np.unique(np.concatenate([spelled.letters, spelled.first]), return_inverse=True)
+            columns = [pa.array(grams.view(np.int64))]
+            for part in range(4):
+                times = np.bincount(spelled.word[side == part], minlength=len(spelled.offsets) - 1)
+                seen = np.concatenate([times[spelled.of_letter], side == part])
+                columns.append(pa.array(np.bincount(which, seen, len(grams)).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "o0", "t0", "o1", "t1"])
+
+    names = ["o0", "t0", "o1", "t1"]
+    path = scratch_path(spark, "letter-counts")
+    (labelled.mapInArrow(count, "gram bigint, o0 bigint, t0 bigint, o1 bigint, t1 bigint")
+     .groupBy("gram").agg(*(F.sum(name).alias(name) for name in names)).write.parquet(path))
+    table = _ratios(_frequent(spark.read.parquet(path))).toArrow()
+    keys = column(table, "gram").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    first, whole = (spark.sparkContext.broadcast((keys[order], column(table, name).to_numpy()[order])) for name in ("first", "whole"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [column(block, "toxic"), pa.array(_scores(column(block, "text"), *first.value).round(3))], ["toxic", "score"])
+
+    found = (labelled.filter("fold = 0").mapInArrow(judge, "toxic int, score double")
+             .groupBy("score", "toxic").agg(F.count("*").alias("rows")).toPandas())  # at most 5,000 scores a class
+    line = _line(*(found[c].to_numpy() for c in ("score", "toxic", "rows"))) if len(found) else (0.0, 0.0)
+    return ToxicityModel(whole, *line)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, score`` of every row: the probability that a text is toxic. Texts without words get that of a neutral text."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return model.probabilities(rows, "text").select(F.col("id").alias(id_col), F.col("_toxic").alias("score"))
+    """``id, score`` of every row: the probability that a text is toxic. Texts without words get that of a
+    neutral text. Whole texts count, however long; other columns are ignored."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays([column(block, "id"), pa.array(model.probabilities(column(block, "text")))], ["id", "score"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more."""
-    return model.probabilities(docs, text_col).filter(F.col("_toxic") < threshold).select(*docs.columns)
+    """``docs`` without the rows that score ``threshold`` or more; all columns stay, whatever their names."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield from block.filter(pa.array(model.probabilities(column(block, text_col)) < threshold)).to_batches()
+
+    return docs.mapInArrow(keep, docs.schema)
