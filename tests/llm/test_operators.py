@@ -194,13 +194,13 @@ def test_learned_models_on_held_out_data(spark):
 
 
 def test_letters_are_packed_with_what_precedes_them():
-    spelled = toxicity._Spellings(pa.array(["Ab, ab longerword", None, "", "zé"]))
+    spelled = toxicity._Spellings(pa.array(["Ab, ab longerword", None, "", "zé", "longerword word"]))
     packed = lambda text: int.from_bytes(text.encode()[-8:], "big")
-    words = ["ab", "longerword", "zé"]
+    words = ["ab", "longerword", "zé", "word"]
     letters = [(i, w.encode() + b" ", n) for i, w in enumerate(words) for n in range(1, len(w.encode()) + 1)]
     assert spelled.letters.tolist() == [int.from_bytes(w[max(0, n - 7):n + 1], "big") for _, w, n in letters]
     assert spelled.of_letter.tolist() == [i for i, *_ in letters]
-    assert spelled.first.tolist() == [packed("a"), packed("ab a"), packed("ab l"), packed("z")]
+    assert spelled.first.tolist() == [packed("a"), packed("ab a"), packed("ab l"), packed("z"), packed("l"), packed("ord w")]
 
 
 def test_a_toxic_phrase_of_ordinary_words_is_found(spark):

@@ -34,6 +34,10 @@ PRIOR = 10.0
 TELLING = 5.0
 #: Rows of the model. All labelled text is counted; the rarest letter sequences are left out beyond this.
 MODEL_ROWS = 1 << 22
+#: Labels of up to this many bytes are sent to the documents; more are joined by shuffling both.
+BROADCAST_BYTES = 32 << 20
+#: Text that a task takes apart at once.
+BLOCK_BYTES = 3 << 20
 #: One labelled text in this many is kept from a first model, to turn scores into probabilities.
 _FOLDS = 3
 _COMMON = 4096
@@ -42,8 +46,8 @@ _COMMON = 4096
 class _Spellings:
     """The letters of a block's words, each packed with the seven bytes before it into one number.
 
-    A word ends with a space, which no word contains. Its first letter follows the end
-    of the word before it, so it differs from place to place (``first``). The other
+    A word ends with a space, which no word contains. Its first letter follows the last three
+    bytes of the word before it, so it differs from place to place (``first``). The other
     letters follow the word's own beginning, so they are kept once for each distinct word (``letters``).
     """
 
@@ -63,7 +67,7 @@ class _Spellings:
         for back in range(1, 8):
             inside = np.flatnonzero(place >= back)
             grams[inside] |= letters[inside - back] << np.uint64(8 * back)
-        ends = grams[begins + sizes] << np.uint64(8)
+        ends = grams[begins + sizes] << np.uint64(8) & np.uint64((1 << 40) - 1)
         before = np.concatenate([[0], self.word[:-1]])[:len(self.word)]
         self.first = letters[begins[self.word]] | ends[before]
         starts = self.of_text[:-1][self.of_text[:-1] < len(self.word)]
@@ -186,12 +190,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not n_toxic or not n_ordinary:
         share = (n_toxic + 0.5) / (n_toxic + n_ordinary + 1)
         return ToxicityModel(None, 0.0, float(np.log(share / (1 - share))))
+    if 24 * (n_toxic + n_ordinary) <= BROADCAST_BYTES:
+        labels = F.broadcast(labels)
     labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                 .filter(F.col("text").isNotNull()).join(labels, "id")
                 .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES):
             spelled = _Spellings(column(block, "text"))
             side = (column(block, "toxic").to_numpy() > 0) + 2 * (column(block, "fold").to_numpy() > 0)
             side = np.repeat(side, np.diff(spelled.of_text))
@@ -213,7 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     first, whole = (spark.sparkContext.broadcast((keys[order], column(table, name).to_numpy()[order])) for name in ("first", "whole"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [column(block, "toxic"), pa.array(_scores(column(block, "text"), *first.value).round(3))], ["toxic", "score"])
 
@@ -227,7 +233,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """``id, score`` of every row: the probability that a text is toxic. Texts without words get that of a
     neutral text. Whole texts count, however long; other columns are ignored."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([column(block, "id"), pa.array(model.probabilities(column(block, "text")))], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -238,7 +244,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more; all columns stay, whatever their names."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES):
             yield from block.filter(pa.array(model.probabilities(column(block, text_col)) < threshold)).to_batches()
 
     return docs.mapInArrow(keep, docs.schema)
