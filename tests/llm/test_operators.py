@@ -222,6 +222,18 @@ def test_a_language_of_many_copies_is_learned(spark, monkeypatch):
     assert model.languages == ["de", "en"]
 
 
+def test_languages_behind_a_shared_header(spark):
+    # Made up for the test: every text begins with the same English words.
+    header = "this file is part of the collection and may be copied by anyone who keeps this note in its place " * 5
+    english = ["the old man walked to his home", "she said that they would come today", "there was nothing left of the house"]
+    german = ["der alte Mann ging heute nach Hause", "sie sagte dass sie bald kommen", "von dem Haus war nichts mehr da"]
+    texts = [(f"{header} {' '.join(said[(i + k) % 3] for k in range(12))} {i}", lang)
+             for i in range(60) for said, lang in ((english, "en"), (german, "de"))]
+    model = language.fit_language(spark.createDataFrame(texts, "text string, lang string"))
+    found, _ = model.predict(pa.array(["the old man walked to his home today", "der Mann kommt bald nach Hause", "they said nothing"]))
+    assert found.to_pylist() == ["en", "de", "en"]
+
+
 def test_models_without_usable_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).filter("score = 0.5").count() == len(TEXTS)

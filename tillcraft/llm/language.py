@@ -21,8 +21,8 @@ from tillcraft.llm.words import Words
 
 #: A model holds at most this many letters of sample text for each language ...
 SAMPLE_BYTES = 40_000
-#: ... from at most this many documents, with at most so many characters of each.
-SAMPLE_DOCS, SAMPLE_DOC_CHARS = 400, 400
+#: ... from at most this many documents, with a piece of so many characters of each.
+SAMPLE_DOCS, PIECE_CHARS = 400, 120
 UNKNOWN = "und"
 
 # A-Z and a-z, 38 classes of bytes beyond ASCII, and the border of a word.
@@ -119,7 +119,8 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """Build an automaton for each labelled language from a bounded sample of its documents.
 
     The sample holds texts with small hash values, the same at every run, and each
-    distinct text once. Phrases cost the logarithm of the sample's length, so a
+    distinct text once. A long text gives a piece from a place that depends on its hash,
+    so that a header or licence that many texts share does not stand for them. Phrases cost the logarithm of the sample's length, so a
     language with little text pays less for its shorter matches. Rows without text,
     letters or language are left out.
     """
@@ -131,8 +132,12 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         raise ValueError("no labelled document has a letter")
     # Twice the wanted share of the hash range, so that chance does not leave too few.
     share = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, 2 * SAMPLE_DOCS / n))))
-    sample = (labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"),
-                              F.substring(text_col, 1, SAMPLE_DOC_CHARS).alias("piece"))
+    size = F.char_length(text_col)
+    at = F.pmod(F.xxhash64(F.xxhash64(text_col)), F.greatest(size - PIECE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    piece = F.substring(F.col(text_col), at, F.lit(PIECE_CHARS))
+    # A piece of a longer text may begin and end within a word.
+    whole_words = F.when(size > PIECE_CHARS, F.regexp_replace(piece, r"^\S+\s|\s\S+$", "")).otherwise(piece)
+    sample = (labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), whole_words.alias("piece"))
               .filter((F.shiftrightunsigned("hash", 11) / float(1 << 53)) < share[F.col("lang")])
               .groupBy("lang", "hash").agg(F.min("piece").alias("piece")).toPandas().sort_values(["lang", "hash"]))
     model = LanguageModel([], [], [])
