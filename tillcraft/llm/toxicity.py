@@ -37,7 +37,7 @@ MODEL_ROWS = 1 << 22
 #: Labels of up to this many bytes are sent to the documents; more are joined by shuffling both.
 BROADCAST_BYTES = 32 << 20
 #: Text that a task takes apart at once.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 #: One labelled text in this many is kept from a first model, to turn scores into probabilities.
 _FOLDS = 3
 _COMMON = 4096
@@ -225,6 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     found = (labelled.filter("fold = 0").mapInArrow(judge, "toxic int, score double")
              .groupBy("score", "toxic").agg(F.count("*").alias("rows")).toPandas())  # at most 5,000 scores a class
+    first.destroy()  # tasks need not hold both models
     line = _line(*(found[c].to_numpy() for c in ("score", "toxic", "rows"))) if len(found) else (0.0, 0.0)
     return ToxicityModel(whole, *line)
 
