@@ -180,6 +180,39 @@ def test_boilerplate_lines(spark):
     assert got == {**{i: (f"own line {i}", 2) for i in range(12)}, 20: (None, 0), 21: ("", 0)}
 
 
+def test_boilerplate_in_odd_texts(spark):
+    texts = [(i, f"own {i}\r\n\r\nAll rights reserved\r\n \t\r\nend {i}", f"s{i % 6}", "hash") for i in range(12)]
+    texts.append((20, "\n".join(f"line {i}\nAll rights reserved\r" for i in range(60_000)), "s1", "hash"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, cut string")
+    found = {r.doc_id: r for r in boilerplate.remove_boilerplate(docs.withColumn("lines", docs.doc_id), min_sites=6).collect()}
+    assert all(found[i].text == f"own {i}\r\n\r\n \t\r\nend {i}" for i in range(12))
+    assert found[20].text == "\n".join(f"line {i}" for i in range(60_000))
+    assert (found[20].n_lines, found[20].n_removed, found[20].cut, found[20].lines) == (120_000, 60_000, "hash", 20)
+
+
+@pytest.mark.parametrize("sentence", ["Съешь ещё этих мягких булок, да выпей чаю. ", "天地玄黄,宇宙洪荒。日月盈昃、辰宿列张。", "ไทย ภาษา ก็ดี "])
+def test_long_texts_of_any_script_are_counted_in_chunks(sentence):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    lengths = []
+
+    def encode(text):
+        lengths.append(len(text))
+        return plain.encode(text, add_special_tokens=False).offsets
+
+    text = sentence * 1500
+    assert token_counts.chunked_count(text, encode, chunk=4000) == len(plain.encode(text, add_special_tokens=False).ids)
+    assert max(lengths) < 6000
+
+
+def test_benchmark_passages_are_cut_whatever_the_columns_are_called(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([("x", f"before {passage} behind", 3), ("y", None, 4)], "__hits string, text string, __words int")
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    assert rows(decontaminate.remove_benchmark_text(docs, benchmark), "*") == [("x", "before  behind", 3), ("y", None, 4)]
+
+
 def test_learned_models_on_held_out_data(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -13,7 +13,7 @@ SKETCH_ERROR = 0.02
 def _lines(docs: DataFrame, text_col: str, *kept: str) -> DataFrame:
     """One row for each line that is not blank; a line is told by two hashes of its whole text."""
     return (docs.select(*kept, F.posexplode(F.split(F.col(text_col), "\n")).alias("line_at", "line"))
-            .filter(F.trim("line") != "")
+            .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .select(*kept, "line_at", F.xxhash64("line").alias("line_hash"), F.hash("line").alias("line_check")))
 
 
@@ -39,17 +39,26 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, site_col: str = "sou
     """``docs`` without boilerplate lines, and with ``n_lines`` and ``n_removed``.
 
     The first copy of a line goes as well as the others. Every row stays, also one
-    whose text becomes empty; null texts stay null and have no lines.
+    whose text becomes empty; null texts stay null and have no lines. Lines of white
+    space only, such as the blank ones of texts with CRLF line ends, are never
+    boilerplate. Texts may have any number of lines. Further columns may have any
+    name; earlier ``n_lines`` and ``n_removed`` give way to the new ones.
     """
-    key = ["__hash", "__check"]
-    keyed = docs.withColumns({"__hash": F.xxhash64(text_col), "__check": F.hash(text_col)})
-    cut = (_lines(keyed.select(*key, text_col), text_col, *key)
-           .join(boilerplate_lines(docs, min_sites, site_col, text_col), ["line_hash", "line_check"], "left_semi")
-           .groupBy(*key).agg(F.collect_set("line_at").alias("__cut")))
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("__cut", at))
-    return (keyed.join(cut, key, "left")
-            .withColumns({"n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
-                          "n_removed": F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut")),
-                          text_col: F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))})
-            .drop(*key, "__cut"))
+    texts = docs.select(F.col(text_col).alias("text"), F.col(site_col).alias("site"))
+    key = ["text_hash", "text_check"]
+    hashes = [F.xxhash64("text").alias("text_hash"), F.hash("text").alias("text_check")]
+    cut = (_lines(texts.select("text", *hashes), "text", *key)
+           .join(boilerplate_lines(texts, min_sites, "site", "text"), ["line_hash", "line_check"], "left_semi")
+           .groupBy(*key).agg(F.collect_set("line_at").alias("cut")))
+    # The lines that stay are found by a set difference and then by their place, so a text costs time in proportion to its lines.
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut"), lambda at: F.get("lines", at))
+    names = [name for name in docs.columns if name not in ("n_lines", "n_removed")]
+    others = F.struct(*(F.col(f"`{name}`") for name in names if name != text_col))
+    return (docs.select(others.alias("doc"), F.col(text_col).alias("text"))
+            .select("doc", "text", *hashes).join(cut, key, "left")
+            .withColumn("lines", F.split("text", "\n"))
+            .select("doc", F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+                    F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+                    F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("n_removed"))
+            .select(*(F.col("text").alias(name) if name == text_col else F.col("doc")[name].alias(name) for name in names),
+                    "n_lines", "n_removed"))
