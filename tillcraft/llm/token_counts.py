@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +21,14 @@ OVERLAP_CHARS = 256
 
 
 def _stable(text: str, at: int) -> bool:
-    """Whether the split pattern always ends a match before ``text[at]``: white space behind a visible ASCII character."""
-    return text[at] in " \t\n\r\v\f" and "!" <= text[at - 1] <= "~"
+    """Whether the split pattern always ends a match before ``text[at]``.
+
+    It does so at white space behind any other character, and, for scripts without
+    spaces, where a letter is followed by punctuation of that script.
+    """
+    if text[at] in " \t\n\r\v\f":
+        return not text[at - 1].isspace()
+    return text[at] > "\x7f" and text[at - 1].isalpha() and unicodedata.category(text[at])[0] == "P"
 
 
 def chunked_count(text: str, encode: Callable[[str], list[tuple[int, int]]], chunk: int = CHUNK_CHARS,
