@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.llm.blocks import blocks, column
@@ -79,6 +79,14 @@ class _Writer:
         self._sink.close()
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` as an address in full; one that names no store lies in the cluster's default store."""
+    if "://" in folder or folder.startswith("file:"):
+        return folder
+    store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return store.rstrip("/") + folder if store and not store.startswith("file:") else f"file://{folder}"
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
                       length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode all texts and write them as token files; returns the list of files.
@@ -97,9 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         content = file.read()
     kind = np.dtype(np.uint16 if max(Tokenizer.from_str(content).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32)
     shared = spark.sparkContext.broadcast(content)
-    folder = folder or scratch_path(spark, "tokens")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = "file://" + folder
+    folder = _with_scheme(spark, folder or scratch_path(spark, "tokens"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, path, first, n_tokens, n_docs = None, f"{folder}/{uuid.uuid4().hex}.arrow", None, 0, 0
