@@ -35,6 +35,14 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return found.chunk(0) if isinstance(found, pa.ChunkedArray) else found
 
 
+def unused_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores behind it until no column has it in any spelling of its case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and each text's offsets. A null text is empty."""
     if not pa.types.is_large_binary(texts.type):

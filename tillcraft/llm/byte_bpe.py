@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcraft.llm.blocks import blocks, column, ragged_index
+from tillcraft.llm.blocks import blocks, column, ragged_index, unused_name
 from tillcraft.llm.pieces import PieceEncoder, library_encoder
 
 
@@ -128,10 +128,11 @@ def map_encoded(docs: DataFrame, ranks_path: str, finish, schema: str, columns:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             bpe = _loaded(ranks)
-            ids, offsets = bpe.encode(column(block, "__text"))
+            ids, offsets = bpe.encode(column(block, text))
             yield finish(block, ids, offsets, bpe.decode(ids, offsets))
 
-    return docs.select(*columns, docs[text_col].alias("__text")).mapInArrow(run, schema)
+    text = unused_name("text", columns)
+    return docs.select(*columns, docs[text_col].alias(text)).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id",

@@ -164,14 +164,17 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10
                           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text.
 
-    All rows and columns stay; texts without a passage are untouched. Hits are as
+    All rows and columns stay, whatever their names; texts without a passage are untouched. Hits are as
     in :func:`find_benchmark_text`.
     """
-    found = _search(docs, benchmark, width, text_col, item_col, item_text_col)
+    # The search adds columns; numbered names keep those of ``docs`` out of their way.
+    names, text_at = docs.columns, docs.columns.index(text_col)
+    text_col = f"column_{text_at}"
+    found = _search(docs.toDF(*(f"column_{at}" for at in range(len(names)))), benchmark, width, text_col, item_col, item_text_col)
     kept = F.expr(f"""array_join(transform(sequence(0, size(__hits)), i -> decode(substring(
         cast(`{text_col}` as binary),
         int(if(i = 0, 0, __hits[i - 1].end)) + 1,
         int(if(i = size(__hits), octet_length(`{text_col}`), __hits[i].begin) - if(i = 0, 0, __hits[i - 1].end))
         ), 'UTF-8')), '')""")
-    return found.select(*(F.when(F.size("__hits") > 0, kept).otherwise(F.col(c)).alias(c) if c == text_col
-                          else F.col(c) for c in docs.columns))
+    return found.select(*(F.when(F.size("__hits") > 0, kept).otherwise(F.col(text_col)).alias(name) if at == text_at
+                          else F.col(f"column_{at}").alias(name) for at, name in enumerate(names)))
