@@ -24,7 +24,7 @@ from tillcraft.sources.csv_files import csv_scan, csv_sink
 from tillcraft.sources.feeds import FEED_COLUMNS, route_feeds
 from tillcraft.sources.jdbc import jdbc_sink
 from tillcraft.sources.layouts import read_mixed_layouts
-from tillcraft.sources.tables import publish
+from tillcraft.sources.tables import publish, read_if_written
 
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
@@ -128,16 +128,22 @@ def publish_fact(df: DataFrame, path: str) -> DataFrame:
     readers filtering on the month read only those folders; returns the
     table with its own columns."""
     columns = df.columns
-    return publish(_by_month(df), path, partition_by=["order_month"]).select(*columns)
+    _by_month(df).write.partitionBy("order_month").parquet(path)
+    written = read_if_written(df.sparkSession, path)
+    if written is None:  # without rows there is no month whose files would tell the layout
+        df.sparkSession.createDataFrame([], df.schema).write.parquet(f"{path}/order_month=none")
+        written = df.sparkSession.read.parquet(path)
+    return written.select(*columns)
 
 
-def build_all(spark: SparkSession, folder: str, root: str, part: str = "") -> dict[str, DataFrame]:
+def build_all(spark: SparkSession, folder: str, root: str, part: str = "",
+              feeds: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Write every warehouse table below ``root`` in dependency order and
     return the written tables. Staging is written before the facts so the
     facts are built from the written staging tables; dated tables are
     partitioned by order month. ``part`` names a folder to write in each
-    table's own folder."""
-    wh = warehouse(spark, folder)
+    table's own folder; ``feeds`` gives feeds that are not read from ``folder``."""
+    wh = Warehouse(spark, folder, feeds)
     part = f"/{part}" if part else ""
     out: dict[str, DataFrame] = {}
     for name in ("suppliers", "stores", "products", "customers"):
@@ -157,17 +163,18 @@ def build_all(spark: SparkSession, folder: str, root: str, part: str = "") -> di
 
 
 def nightly_refresh(spark: SparkSession, folder: str, target: str | None = None,
-                    database: str | None = None) -> DataFrame:
+                    database: str | None = None, feeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the whole warehouse and report each table's row count.
 
     Each table gets a new build folder; only when every step has succeeded is
     the build named as the current one, for all tables at once. A failed run
     publishes nothing, a rerun yields the same tables, and earlier builds are
     kept. With a ``database``, its nine tables show the current build in SQL.
+    ``feeds`` gives feeds by name that are not read from ``folder``.
     """
     root = _target(spark, target, "warehouse")
     build = new_build()
-    tables = build_all(spark, folder, root, f"build={build}")
+    tables = build_all(spark, folder, root, f"build={build}", feeds)
     counts = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
     make_current(spark, root, build)
     if database:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcraft.operators import baskets as mb
 from tillcraft.operators import forecasting as fc
+from tillcraft.operators import retention as rt
 from tillcraft.plans.warehouse import SALES_LINES_CTES, warehouse
+from tillcraft.session import scratch_path
+from tillcraft.sources.tables import publish
 
 
 def frequent_product_sets(spark: SparkSession, folder: str,
@@ -34,6 +40,22 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return fc.rfm_segments(warehouse(spark, folder).sales_lines)
 
 
+def predict_customer_return(spark: SparkSession, folder: str, horizon_days: int = 90,
+                            target: str | None = None) -> DataFrame:
+    """How likely each customer was to buy in the last ``horizon_days``, next to whether they did.
+
+    This shows how far the scores can be trusted. The scores to act on, for the
+    days after the last sale and learned from all sales, are written to ``target``.
+    """
+    path = target or scratch_path(spark, "customer-return")
+    days = publish(rt.purchase_days(warehouse(spark, folder).sales_lines), f"{path}/purchase_days")
+    last = days.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "customer_id bigint, score double, bought boolean")
+    publish(rt.return_scores(days, last + dt.timedelta(days=1), horizon_days).select("customer_id", "score"), f"{path}/scores")
+    return rt.return_scores(days, last - dt.timedelta(days=horizon_days - 1), horizon_days)
+
+
 # DuckDB statement of the trend: fitted with regr_slope over a dense
 # 36-month grid in which months without lines have zero revenue.
 PRODUCT_REVENUE_TREND_SQL = f"""WITH {SALES_LINES_CTES},
