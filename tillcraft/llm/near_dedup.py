@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.blocks import blocks, column, segment_sums, utf8
+from tillcraft.llm.blocks import blocks, column, ragged_index, segment_sums, utf8
 from tillcraft.llm.hashing import SubstringHashes, mixed
 from tillcraft.operators.components import connected_components
 from tillcraft.session import scratch_path
@@ -94,41 +94,78 @@ def plausible(one: np.ndarray, others: np.ndarray, similarity: float) -> np.ndar
     return (share >= similarity) | (evidence <= 20)
 
 
+class Overlaps:
+    """Counts of the shingles that one set shares with many others.
+
+    Shingles that at least one set in 64 has are bits of a table, which takes no more
+    than eight bytes for each shingle of the sets. The rest have short lists of holders.
+    """
+
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
+        n = len(offsets) - 1
+        row = np.repeat(np.arange(n), np.diff(offsets))
+        position = np.argsort(shingles, kind="stable")
+        new = np.flatnonzero(np.concatenate([[True], np.diff(shingles[position]) != 0])) if len(shingles) else np.zeros(0, np.int64)
+        holders = np.diff(np.append(new, len(shingles)))
+        code = np.empty(len(shingles), np.int64)
+        code[position] = np.repeat(np.arange(len(new)), holders)
+        frequent = (holders > 1) & (64 * holders >= n)
+        bit = np.cumsum(frequent) - 1
+        self.bits = np.zeros((n, int(frequent.sum() + 63) // 64), np.uint64)
+        used = frequent[code]
+        places = bit[code[used]]
+        np.bitwise_or.at(self.bits, (row[used], places >> 6), np.uint64(1) << (places & 63).astype(np.uint64))
+        rare = ((holders > 1) & ~frequent)[code]
+        self._codes, self._offsets = code[rare], np.concatenate([[0], np.cumsum(rare)])[offsets]
+        self._rows, self._begins, self._holders = row[position], new, holders
+        self._shared = np.zeros(n, np.int64)
+
+    def __call__(self, x: int, others: np.ndarray) -> np.ndarray:
+        common = np.empty(len(others), np.int64)
+        step = max(1, (1 << 19) // max(1, self.bits.shape[1]))
+        for at in range(0, len(others), step):
+            part = others[at:at + step]
+            common[at:at + step] = np.bitwise_count(self.bits[part] & self.bits[x]).sum(axis=1, dtype=np.int64)
+        rare = self._codes[self._offsets[x]:self._offsets[x + 1]]
+        if len(rare):
+            holders = self._rows[ragged_index(self._begins[rare], self._holders[rare])]
+            np.add.at(self._shared, holders, 1)
+            common += self._shared[others]
+            self._shared[holders] = 0
+        return common
+
+
 def linked_sets(shingles: np.ndarray, offsets: np.ndarray, similarity_percent: int) -> np.ndarray:
     """Components of sets with a Jaccard similarity of ``similarity_percent`` or more, as the number of a member.
 
     Starts from one set, takes all unvisited sets that are similar to it, goes on
     from each of these, and so on. Sets that were reached are never compared again,
     so a large group of copies costs about one comparison for each copy. No link is
-    left out.
+    left out. Registers rule sets out first where reading them takes less than an
+    exact comparison.
     """
     n = len(offsets) - 1
-    sizes, sketch = np.diff(offsets), registers(shingles, offsets)
+    sizes, overlaps = np.diff(offsets), Overlaps(shingles, offsets)
+    sketch = registers(shingles, offsets) if overlaps.bits.shape[1] * 8 > BANDS * ROWS else None
     component = np.full(n, -1)
     unvisited = np.arange(n)
-    position = np.argsort(shingles, kind="stable")
-    code = np.empty(len(shingles), np.int64)  # small numbers for the shingles at hand
-    ordered = shingles[position]
-    code[position] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])) if len(ordered) else 0
-    marked = np.zeros(len(shingles) + 1, np.int32)
     while len(unvisited):
         frontier, unvisited = [int(unvisited[0])], unvisited[1:]
         name = component[frontier[0]] = frontier[0]
         while frontier and len(unvisited):
             x = frontier.pop()
-            fits = (100 * np.minimum(sizes[unvisited], sizes[x]) >= similarity_percent * np.maximum(sizes[unvisited], sizes[x]))
-            near = unvisited[fits]
-            near = near[plausible(sketch[x], sketch[near], similarity_percent / 100)]
+            size = sizes[unvisited]
+            near = unvisited[(100 * size >= similarity_percent * sizes[x]) & (100 * sizes[x] >= similarity_percent * size)]
+            if sketch is not None:
+                near = near[plausible(sketch[x], sketch[near], similarity_percent / 100)]
             if not len(near):
                 continue
-            own = code[offsets[x]:offsets[x + 1]]
-            marked[own] = 1
-            common = np.array([marked[code[offsets[y]:offsets[y + 1]]].sum() for y in near])
-            marked[own] = 0
+            common = overlaps(x, near)
             found = near[100 * common >= similarity_percent * (sizes[x] + sizes[near] - common)]
-            component[found] = name
-            frontier.extend(found.tolist())
-            unvisited = unvisited[component[unvisited] < 0]
+            if len(found):
+                component[found] = name
+                frontier.extend(found.tolist())
+                unvisited = unvisited[component[unvisited] < 0]
     return component
 
 
