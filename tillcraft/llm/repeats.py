@@ -174,17 +174,20 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
     half = (length - STEP + 1) // 2
 
+    def sides(found: Positions, ranks: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of ``STEP`` + ``half`` bytes: those from each position on, and those that end with its first rank."""
+        at, rank = found.at[keep], ranks[keep]
+        begin, end = found.offsets[found.text[keep]], found.offsets[found.text[keep] + 1]
+        return (mixed(found.hashes.between(at, np.minimum(at + STEP + half, end)) ^ rank, 1),
+                mixed(found.hashes.between(np.maximum(at - half, begin), at + STEP) ^ rank, 2))
+
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, found, ranks, keep in remaining(batches):
             keep = keep[_marked(seen_twice.value, ranks[keep])]
-            at, first, last, rank = found.at[keep], found.first[keep], found.last[keep], ranks[keep]
+            at, first, last = found.at[keep], found.first[keep], found.last[keep]
             around = mixed(found.hashes.between(first, last + length) + (at - first).astype(np.uint64), 3)
-            begin, end = found.offsets[found.text[keep]], found.offsets[found.text[keep] + 1]
-            # Every window holds the first rank and ``half`` more bytes on one side of it.
-            right = mixed(found.hashes.between(at, np.minimum(at + STEP + half, end)) ^ rank, 1)
-            left = mixed(found.hashes.between(np.maximum(at - half, begin), at + STEP) ^ rank, 2)
             own = identity(block, found, first, last, found.text[keep])
-            yield pa.RecordBatch.from_arrays([_signed(around), *map(pa.array, own), _short(right), _short(left)],
+            yield pa.RecordBatch.from_arrays([_signed(around), *map(pa.array, own), *map(_short, sides(found, ranks, keep))],
                                              ["around", "id", "check", "place", "right", "left"])
 
     path = scratch_path(spark, "repeats")
@@ -193,19 +196,31 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     ranked = spark.read.parquet(path)
     settled = long_.union(ranked.select(long_.columns)).filter("settled").drop("settled")
 
-    # Second length: open positions that share the rank and one side with other surroundings.
-    open_ = ranked.filter("not settled").select("id", "place", F.posexplode(F.array("right", "left")).alias("side", "pair"))
-    shared = open_.groupBy("side", "pair").agg(F.count("*").alias("n")).filter("n > 1")
-    # The scan looks positions up by a hash that is computed in one place for both.
-    half_open = _filter_of(open_.join(shared, ["side", "pair"]).select("id", "place").mapInArrow(_position_codes, "code bigint"))
+    # Second length: open positions that share the rank and one side with other surroundings. Tasks look
+    # the sides up in a filter, so only the ranks of the sides are shuffled.
+    open_ = ranked.filter("not settled")
+    shared = _filter_of(open_.select(F.explode(F.array("right", "left")).alias("code"))
+                        .groupBy("code").agg(F.count("*").alias("n")).filter("n > 1"))
+
+    def half_open_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            right, left = (batch.column(side).to_numpy().view(np.uint64) << np.uint64(64 - CODE_BITS) for side in ("right", "left"))
+            yield from _position_codes([batch.filter(pa.array(_marked(shared.value, right) | _marked(shared.value, left)))])
+
+    half_open = _filter_of(open_.select("id", "place", "right", "left").mapInArrow(half_open_codes, "code bigint"))
 
     def edge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for block, found, ranks, keep in remaining(batches):
             ids, check, place = identity(block, found, found.first[keep], found.last[keep], found.text[keep])
             marked = _marked(half_open.value, _position_code(ids, place)) & _marked(seen_twice.value, ranks[keep])
             keep, ids, check = keep[marked], ids[marked], check[marked]
-            sizes = found.last[keep] - found.first[keep] + 1
-            starts, row = ragged_index(found.first[keep], sizes), np.repeat(np.arange(len(keep)), sizes)
+            right, left = (_marked(shared.value, codes) for codes in sides(found, ranks, keep))
+            # Windows that hold a side which no other open position has are nowhere else.
+            at = found.at[keep]
+            first = np.where(left, found.first[keep], np.maximum(found.first[keep], at - half + 1))
+            last = np.where(right, found.last[keep], np.minimum(found.last[keep], at + STEP + half - length - 1))
+            sizes = np.maximum(last - first + 1, 0)
+            starts, row = ragged_index(first, sizes), np.repeat(np.arange(len(keep)), sizes)
             at = starts - found.offsets[found.text[keep]][row]
             yield [found.hashes.between(starts, starts + length), ids[row], check[row], _place(at, at)]
 
