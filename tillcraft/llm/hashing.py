@@ -36,6 +36,7 @@ class SubstringHashes:
     def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[begins]) * self._back[begins])
 
-    def all_of(self, size: int) -> np.ndarray:
-        """The hash of the ``size`` bytes from every position on, as far as they fit."""
-        return mixed((self._sums[size:] - self._sums[:-size]) * self._back[:len(self._sums) - size])
+    def all_of(self, size: int, begin: int = 0, end: int | None = None) -> np.ndarray:
+        """The hash of the ``size`` bytes from every position on, as far as they fit, or from ``begin`` up to ``end``."""
+        end = len(self._sums) - size if end is None else end
+        return mixed((self._sums[begin + size:end + size] - self._sums[begin:end]) * self._back[begin:end])

@@ -36,6 +36,8 @@ CODE_BITS = 40
 #: Positions in a stretch, on average.
 CHUNK = 16
 _HASH_BLOCK = 2 << 20
+#: Windows looked at together, few enough for a processor's cache.
+_TILE = 1 << 15
 #: A run of window starts: the document, bits of its text that tell rows of one identifier apart, and the run.
 _PLACED = "id bigint, check int, place bigint"
 
@@ -51,22 +53,34 @@ class Positions:
         if len(data) < length:
             return
         self.hashes = SubstringHashes(data)
-        width = length - STEP + 1  # places for the first STEP bytes within a window
+        runs = [self._runs(at, min(at + _TILE, len(data) - length + 1)) for at in range(0, len(data) - length + 1, _TILE)]
+        first, at = (np.concatenate(part) for part in zip(*runs))
+        new = np.concatenate([[True], at[1:] != at[:-1]])
+        first, at = first[new], at[new]
+        # Runs begin anew with each text, and end with its last window.
+        heads = offsets[:-1][np.diff(offsets) >= length]
+        run = np.searchsorted(first, heads, side="right") - 1
+        cut = first[run] != heads
+        first, at = (np.insert(old, run[cut] + 1, more) for old, more in ((first, heads[cut]), (at, at[run[cut]])))
+        text = np.searchsorted(offsets, first, side="right") - 1
+        end = offsets[text + 1] - length
+        last = np.minimum(np.append(first[1:] - 1, len(data)), end)
+        inside = first <= end
+        self.at, self.text, self.first, self.last = at[inside], text[inside], first[inside], last[inside]
+
+    def _runs(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the chosen position changes among the windows from ``begin`` to ``end``, and the positions."""
+        width = self.length - STEP + 1  # places for the first STEP bytes within a window
         place = np.uint64((1 << 32) - 1)
-        least = (self.hashes.all_of(STEP) & ~place) | np.arange(len(data) - STEP + 1, dtype=np.uint64)
+        least = self.hashes.all_of(STEP, begin, end + width - 1) & ~place
+        least |= np.arange(begin, end + width - 1, dtype=np.uint64)
         covered = 1
         while covered < width:
             step = min(covered, width - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        chosen = (least & place).astype(np.int64)
-        # Windows within one text.
-        sizes = np.maximum(np.diff(offsets) - length + 1, 0)
-        starts = ragged_index(offsets[:-1], sizes)
-        chosen, text = chosen[starts], np.repeat(np.arange(len(sizes)), sizes)
-        new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])])) if len(starts) else none
-        ends = np.append(new[1:], len(starts)) - 1 if len(new) else none
-        self.at, self.text, self.first, self.last = chosen[new], text[new], starts[new], starts[ends]
+        new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        return new + begin, (least[new] & place).astype(np.int64)
 
     def ranks(self) -> np.ndarray:
         """Fingerprints of the first ``STEP`` bytes, mixed anew, as the hashes that chose the positions are all low."""
