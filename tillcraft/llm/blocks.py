@@ -7,24 +7,31 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text handled at once in a task. Larger batches are not split, smaller ones are joined.
+#: Text handled at once in a task.
 BLOCK_BYTES = 6 << 20
 
 
+def _cut(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Halves of halves of a batch, until each has at most ``max_bytes`` or a single row."""
+    if batch.num_rows < 2 or batch.nbytes <= max_bytes:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _cut(batch.slice(0, half), max_bytes)
+        yield from _cut(batch.slice(half), max_bytes)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
-    """Join small record batches into tables of about ``max_bytes``."""
+    """The rows of all batches in tables of at most ``max_bytes``, or of one row that is larger."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        # A batch may be far larger than a block; cut it by rows.
-        step = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
-        for at in range(0, batch.num_rows, step):
-            part = batch.slice(at, step)
-            held.append(part)
-            size += part.nbytes
-            if size >= max_bytes:
+        for part in _cut(batch, max_bytes):
+            if held and size + part.nbytes > max_bytes:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
+            held.append(part)
+            size += part.nbytes
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 

@@ -30,7 +30,10 @@ class SubstringHashes:
 
     def __init__(self, data: np.ndarray) -> None:
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_PRIME, len(data) + 1)[:-1], out=self._sums[1:])
+        terms = self._sums[1:]  # in place, as a long text takes eight times its size here
+        np.add(data, np.uint64(1), out=terms)
+        terms *= _powers_of(_PRIME, len(data) + 1)[:-1]
+        np.cumsum(terms, out=terms)
         self._back = _powers_of(pow(_PRIME, -1, 1 << 64), len(data) + 1)
 
     def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
