@@ -26,7 +26,7 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> I
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        for part in _cut(batch, max_bytes):
+        for part in _cut(batch, max_bytes) if batch.num_rows else ():
             if held and size + part.nbytes > max_bytes:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
