@@ -46,3 +46,12 @@ def test_partitions_follow_the_scanned_bytes(spark, data_root):
     joined = feeds[0].join(feeds[1], "product_id")
     assert range_partitions(joined) == base
     assert base < range_partitions(joined, target_bytes=50_000) < 1000
+
+
+def test_shuffles_follow_the_size_of_the_input(spark):
+    from tillcraft.operators.numbering import sized_shuffles
+    name = "spark.sql.shuffle.partitions"
+    base = spark.conf.get(name)
+    with sized_shuffles(spark.range(20_000_000)):  # 160 MB
+        assert int(spark.conf.get(name)) > int(base)
+    assert spark.conf.get(name) == base
