@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows_equal, data_dir, spark_rows
+from tillcraft.operators.staging import number_lines
 from tillcraft.plans.warehouse import warehouse
 from tillcraft.streaming.incremental import load_pending
 from tillcraft.streaming.ledger import SalesLedger
@@ -83,3 +84,23 @@ def test_compaction_keeps_results(spark, tmp_path):
     daily = wh.sales_lines.groupBy("product_name", F.to_date("order_date").alias("sale_date")) \
         .agg(F.sum("sale").alias("daily_sales"), F.count(F.lit(1)).alias("lines"))
     assert_rows_equal(spark_rows(ledger.daily_product_sales()), spark_rows(daily))
+
+
+def test_lines_without_a_sale_time_take_no_number(spark):
+    lines = spark.sql("""
+        SELECT 7L AS order_id, n AS src_line, 'made-up.csv' AS src_file, TIMESTAMP_NTZ '2019-01-01 00:00:00' AS landed_at,
+               if(n = 1, null, TIMESTAMP_NTZ '2018-12-31 10:00:00') AS order_date
+        FROM VALUES (1L), (2L), (3L) AS t(n)""")
+    before = spark.createDataFrame([(7, 4)], "order_id long, lines_before int")
+    found = {row.src_line: row.line_no for row in number_lines(lines, before).collect()}
+    assert found == {1: None, 2: 5, 3: 6}
+
+
+def test_a_chunk_writes_its_lines_once(spark, tmp_path):
+    path = data_dir("sf0.001")
+    wh, ledger = _ledger(spark, path, str(tmp_path / "state"))
+    txn = wh.feed("txn_feed")
+    ledger.process(txn, 0)
+    lines = spark.read.parquet(str(tmp_path / "state" / "chunk_lines"))
+    assert lines.count() == txn.select("src_file", "src_line").distinct().count()
+    assert_rows_equal(spark_rows(ledger.rejects()), spark_rows(wh.rejects))
