@@ -55,3 +55,19 @@ def test_shuffles_follow_the_size_of_the_input(spark):
     with sized_shuffles(spark.range(20_000_000)):  # 160 MB
         assert int(spark.conf.get(name)) > int(base)
     assert spark.conf.get(name) == base
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    from tillcraft.sources.tables import publish
+    rows = spark.range(4_000_000).select(F.xxhash64("id").alias("key"))  # 32 MB that do not compress
+    rows.coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(f"{tmp_path}/large")
+    few, size = "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionBytes"
+    base = spark.conf.get(size)
+    spark.conf.set(few, "1")  # as on a cluster whose cores are few for the size of the files
+    try:
+        written = publish(spark.read.parquet(f"{tmp_path}/large"), f"{tmp_path}/copy")
+    finally:
+        spark.conf.unset(few)
+    assert len(written.inputFiles()) >= 4
+    assert written.count() == 4_000_000
+    assert spark.conf.get(size) == base
