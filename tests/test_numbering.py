@@ -71,3 +71,16 @@ def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
     assert len(written.inputFiles()) >= 4
     assert written.count() == 4_000_000
     assert spark.conf.get(size) == base
+
+
+def test_small_files_share_tasks_while_tables_are_written(spark, tmp_path):
+    from tillcraft.operators.numbering import sized_shuffles
+    spark.range(64).repartition(64).write.parquet(f"{tmp_path}/small")
+    few = "spark.sql.files.minPartitionNum"
+    spark.conf.set(few, "1")
+    try:
+        small = spark.read.parquet(f"{tmp_path}/small")
+        with sized_shuffles(small):
+            assert small.rdd.getNumPartitions() <= 4
+    finally:
+        spark.conf.unset(few)
