@@ -247,6 +247,24 @@ def test_a_toxic_phrase_of_ordinary_words_is_found(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in found)
 
 
+def test_rare_letter_sequences_count_when_the_model_is_too_large_for_a_task(spark, monkeypatch):
+    # Made up for the test: the telling words are all rare.
+    texts = [(i, f"common words and then {'vile' if i % 3 == 0 else 'nice'}{i % 50}x{i} here {i % 7}") for i in range(300)]
+    docs = spark.createDataFrame([*texts, (300, None), (301, ""), (302, "vile7x7 unknownword")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(250)], "doc_id long, toxic int")
+
+    def results():
+        model = toxicity.fit_toxicity(docs, labels)
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+        return model.rare is None, scores, {r.doc_id for r in toxicity.drop_toxic(docs, model, 0.5).collect()}
+
+    whole, scores, kept = results()
+    monkeypatch.setattr(toxicity, "MODEL_ROWS", 200)
+    split, joined_scores, joined_kept = results()
+    assert whole and not split
+    assert joined_scores == pytest.approx(scores, abs=1e-3) and joined_kept == kept and 0 < len(kept) < len(scores)
+
+
 def test_a_language_of_many_copies_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_DOCS", 10)
     texts = [("the same text again", "en")] * 20_000 + [(f"the other text of number {i}", "en") for i in range(40)]
