@@ -265,6 +265,13 @@ def test_rare_letter_sequences_count_when_the_model_is_too_large_for_a_task(spar
     assert joined_scores == pytest.approx(scores, abs=1e-3) and joined_kept == kept and 0 < len(kept) < len(scores)
 
 
+def test_a_vocabulary_remembers_a_bounded_number_of_pieces():
+    bpe = byte_bpe.ByteBPE({bytes([b]): b for b in range(256)})
+    for start in (0, 120_000):
+        bpe.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 120_000))]))
+    assert len(bpe.encode._known) <= 150_000
+
+
 def test_a_language_of_many_copies_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_DOCS", 10)
     texts = [("the same text again", "en")] * 20_000 + [(f"the other text of number {i}", "en") for i in range(40)]
