@@ -12,7 +12,11 @@ from tillcraft.sources.versions import VersionedTables
 
 def first_load(tables: VersionedTables, staged: DataFrame, undatable: DataFrame, customers: DataFrame,
                master: DataFrame) -> None:
-    """Load staged lines into ``sales_lines``, ``rejects`` and ``sales_orders``."""
+    """Load staged lines into ``sales_lines``, ``rejects`` and ``sales_orders``.
+
+    The staged lines feed two tables, so they are written once instead of being staged twice.
+    """
+    staged = tables.spark.read.parquet(tables.write("staged", staged.select(*(c for c in REJECT_COLUMNS if c != "reason"))))
     lines = tables.write("sales_lines", enrich_lines(staged, customers, master))
     rejects = tables.write("rejects", unmatched_lines(staged, undatable, customers, master))
     orders = tables.write("sales_orders", fold_lines(tables.spark.read.parquet(lines)))
