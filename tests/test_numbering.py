@@ -84,3 +84,9 @@ def test_small_files_share_tasks_while_tables_are_written(spark, tmp_path):
             assert small.rdd.getNumPartitions() <= 4
     finally:
         spark.conf.unset(few)
+
+
+def test_a_checkpointed_join_counts_for_what_it_holds(spark):
+    many = spark.range(10**6)
+    few = many.join(many.select(F.col("id").alias("other")), F.col("id") == F.col("other")).where("id < 5").checkpoint()
+    assert range_partitions(few.groupBy("id").count()) <= max(8, few.rdd.getNumPartitions())
