@@ -90,3 +90,19 @@ def test_a_checkpointed_join_counts_for_what_it_holds(spark):
     many = spark.range(10**6)
     few = many.join(many.select(F.col("id").alias("other")), F.col("id") == F.col("other")).where("id < 5").checkpoint()
     assert range_partitions(few.groupBy("id").count()) <= max(8, few.rdd.getNumPartitions())
+
+
+def test_hot_join_keys_are_split_once_they_outgrow_a_usual_task(spark):
+    from tillcraft.operators.numbering import sized_shuffles
+    hot, usual = ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {name: spark.conf.get(name) for name in (hot, usual)}
+    try:
+        for threshold, size, expected in (("256MB", "64MB", 64 << 20), ("16MB", "64MB", 16 << 20)):
+            spark.conf.set(hot, threshold)
+            spark.conf.set(usual, size)
+            with sized_shuffles(spark.range(10)):
+                assert spark.conf.get(hot) == f"{expected}b"
+            assert spark.conf.get(hot) == threshold
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
